@@ -517,3 +517,63 @@ def interior_contains_point(g: Column, px: Column, py: Column) -> Column:
     """Point lies in the polygon's interior (not on an edge)."""
     return let(F.struct(g.alias("g"), px.alias("x"), py.alias("y")),
                lambda b: _interior_contains_point(b["g"], b["x"], b["y"]))
+
+
+# ---------------------------------------------------------------------------
+# Edge-based predicates
+
+def edges(g: Column) -> Column:
+    """All edges (a, b) of all rings and lines of a geometry."""
+    def ring_edges(r):
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(r) - 2, F.lit(0))),
+                           lambda i: F.struct(r[i].alias("a"), r[i + 1].alias("b")))
+    return F.flatten(F.transform(g["parts"], lambda part: F.flatten(
+        F.transform(F.filter(part, lambda r: F.size(r) >= 2), ring_edges))))
+
+
+def _orient(a: Column, b: Column, c: Column) -> Column:
+    v = (b["x"] - a["x"]) * (c["y"] - a["y"]) - (b["y"] - a["y"]) * (c["x"] - a["x"])
+    return F.signum(v)
+
+
+def _within_box(p: Column, q: Column, r: Column) -> Column:
+    return ((r["x"] >= F.least(p["x"], q["x"])) & (r["x"] <= F.greatest(p["x"], q["x"]))
+            & (r["y"] >= F.least(p["y"], q["y"])) & (r["y"] <= F.greatest(p["y"], q["y"])))
+
+
+def segments_meet(e: Column, f: Column) -> Column:
+    """Closed segments share at least one point."""
+    a, b, c, d = e["a"], e["b"], f["a"], f["b"]
+
+    def decide(o):
+        proper = (o["o1"] * o["o2"] < 0) & (o["o3"] * o["o4"] < 0)
+        touch = (((o["o1"] == 0) & _within_box(a, b, c)) | ((o["o2"] == 0) & _within_box(a, b, d))
+                 | ((o["o3"] == 0) & _within_box(c, d, a)) | ((o["o4"] == 0) & _within_box(c, d, b)))
+        return proper | touch
+    return let(F.struct(_orient(a, b, c).alias("o1"), _orient(a, b, d).alias("o2"),
+                        _orient(c, d, a).alias("o3"), _orient(c, d, b).alias("o4")), decide)
+
+
+def _boxes_meet(a: Column, b: Column) -> Column:
+    return ((a["xmin"] <= b["xmax"]) & (b["xmin"] <= a["xmax"])
+            & (a["ymin"] <= b["ymax"]) & (b["ymin"] <= a["ymax"]))
+
+
+def _vertices(g: Column) -> Column:
+    return F.flatten(F.flatten(g["parts"]))
+
+
+def _intersects(a: Column, b: Column) -> Column:
+    areal_a = a["kind"].isin("Polygon", "MultiPolygon")
+    areal_b = b["kind"].isin("Polygon", "MultiPolygon")
+    a_in_b = areal_b & F.exists(_vertices(a), lambda p: point_position(p["x"], p["y"], b) >= 0)
+    b_in_a = areal_a & F.exists(_vertices(b), lambda p: point_position(p["x"], p["y"], a) >= 0)
+    same_point = F.exists(_vertices(a), lambda p: F.exists(
+        _vertices(b), lambda q: (p["x"] == q["x"]) & (p["y"] == q["y"])))
+    crossing = F.exists(edges(a), lambda e: F.exists(edges(b), lambda f: segments_meet(e, f)))
+    return F.coalesce(_boxes_meet(a, b) & (a_in_b | b_in_a | crossing | same_point), F.lit(False))
+
+
+def intersects(a: Column, b: Column) -> Column:
+    """Planar intersects (closed sets: boundary contact counts) of two geometries."""
+    return let(F.struct(a.alias("a"), b.alias("b")), lambda t: _intersects(t["a"], t["b"]))

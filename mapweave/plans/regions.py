@@ -373,3 +373,29 @@ def state_place_relations(spark: SparkSession, base: str) -> DataFrame:
     out = states.select("region_id").join(agg, "region_id", "left")
     return out.select("region_id", F.coalesce("n_intersects", F.lit(0)).cast("long").alias("n_intersects"),
                       F.coalesce("n_within", F.lit(0)).cast("long").alias("n_within"))
+
+
+# ---------------------------------------------------------------------------
+# Proximity
+
+def nearest_hospital(spark: SparkSession, base: str, subcategory: str = "hospital") -> DataFrame:
+    """Nearest current place of a subcategory to every town centroid, in km."""
+    from mapweave.operators.nearest import nearest
+    towns = regions(read_table(spark, base, "boundaries"), "TOWN").select(
+        "region_id", G.centroid(F.col("geometry")).alias("c"))
+    towns = towns.select("region_id", F.col("c.xmin").alias("x"), F.col("c.ymin").alias("y"))
+    targets = load_current_places(spark, base).where(F.col("subcategory") == subcategory).select(
+        "place_id", "name", "longitude", "latitude")
+    res = nearest(towns, "x", "y", "region_id", targets, "longitude", "latitude", "place_id")
+    return res.select("region_id", F.col("t_place_id").alias("place_id"), F.col("t_name").alias("name"),
+                      (F.col("distance_m") / 1000.0).alias("nearest_km_distance"))
+
+
+def nearest_other_place(spark: SparkSession, base: str) -> DataFrame:
+    """Nearest other current place of the same layer, in metres."""
+    from mapweave.operators.nearest import nearest
+    places = load_current_places(spark, base).select("place_id", "category", "longitude", "latitude")
+    res = nearest(places, "longitude", "latitude", "place_id", places, "longitude", "latitude", "place_id",
+                  exclude_same_key=True)
+    return res.select("place_id", F.col("t_place_id").alias("place_id_1"),
+                      F.col("t_category").alias("category_1"), F.col("distance_m").alias("nearest_m_distance"))
