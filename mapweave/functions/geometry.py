@@ -577,3 +577,16 @@ def _intersects(a: Column, b: Column) -> Column:
 def intersects(a: Column, b: Column) -> Column:
     """Planar intersects (closed sets: boundary contact counts) of two geometries."""
     return let(F.struct(a.alias("a"), b.alias("b")), lambda t: _intersects(t["a"], t["b"]))
+
+
+def buffered_box(xmin: Column, ymin: Column, xmax: Column, ymax: Column, r: float,
+                 segments_per_quarter: int = 16) -> Column:
+    """Planar buffer of a rectangle by ``r``: the box grown by r with rounded corners."""
+    corners = [(xmax, ymin, -90), (xmax, ymax, 0), (xmin, ymax, 90), (xmin, ymin, 180)]
+    pts = []
+    for cx, cy, start in corners:
+        for k in range(segments_per_quarter + 1):
+            a = math.radians(start + 90.0 * k / segments_per_quarter)
+            pts.append(F.struct((cx + r * math.cos(a)).alias("x"), (cy + r * math.sin(a)).alias("y")))
+    ring = F.array(*(pts + [pts[0]]))
+    return F.when(xmin.isNotNull(), make_geometry(F.lit("Polygon"), F.array(F.array(ring))))
