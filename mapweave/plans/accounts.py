@@ -463,3 +463,77 @@ def derive_profiles(spark: SparkSession, base: str) -> DataFrame:
                       "domain", "domain_org",
                       F.coalesce(F.col("first_user") == F.col("user_id"), F.lit(False))
                       .alias("is_domain_admin"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), used as tests.
+
+_EVENTS_SQL = """
+WITH ev AS (SELECT *, lower(trim(event_type)) AS et FROM (
+              SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY created_at) AS dup FROM account_events)
+            WHERE dup = 1)
+"""
+
+ROLE_TABLES_DUCKDB_SQL = _EVENTS_SQL + """
+, oset AS (SELECT * FROM ev WHERE et = 'org_role_set' AND organization_id IS NOT NULL AND user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY organization_id, user_id ORDER BY created_at DESC, event_id DESC) = 1),
+  odel AS (SELECT organization_id, user_id, created_at, event_id FROM ev
+           WHERE et IN ('org_role_remove', 'member_leave') AND organization_id IS NOT NULL AND user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY organization_id, user_id ORDER BY created_at DESC, event_id DESC) = 1),
+  pset AS (SELECT * FROM ev WHERE et = 'project_role_set' AND project_id IS NOT NULL AND user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY project_id, user_id ORDER BY created_at DESC, event_id DESC) = 1),
+  pdel AS (SELECT project_id, user_id, created_at, event_id FROM ev
+           WHERE et = 'project_role_remove' AND project_id IS NOT NULL AND user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY project_id, user_id ORDER BY created_at DESC, event_id DESC) = 1),
+  leave AS (SELECT organization_id, user_id, created_at, event_id FROM ev
+            WHERE et = 'member_leave' AND organization_id IS NOT NULL AND user_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY organization_id, user_id ORDER BY created_at DESC, event_id DESC) = 1)
+SELECT 'organization' AS scope, s.organization_id AS scope_id, s.user_id, s.organization_id,
+       CAST(NULL AS BIGINT) AS project_id, lower(trim(s.role)) AS role, s.created_at AS assigned_at
+FROM oset s LEFT JOIN odel d USING (organization_id, user_id)
+WHERE d.created_at IS NULL OR d.created_at < s.created_at OR (d.created_at = s.created_at AND d.event_id < s.event_id)
+UNION ALL
+SELECT 'project', CAST(s.project_id AS VARCHAR), s.user_id, s.organization_id, s.project_id,
+       lower(trim(s.role)), s.created_at
+FROM pset s LEFT JOIN pdel d USING (project_id, user_id)
+LEFT JOIN leave l ON l.organization_id = s.organization_id AND l.user_id = s.user_id
+WHERE (d.created_at IS NULL OR d.created_at < s.created_at OR (d.created_at = s.created_at AND d.event_id < s.event_id))
+  AND (l.created_at IS NULL OR l.created_at < s.created_at OR (l.created_at = s.created_at AND l.event_id < s.event_id))
+"""
+
+CREDIT_BALANCES_REPLAY_DUCKDB_SQL = _EVENTS_SQL + """
+, c AS (SELECT CASE WHEN user_id IS NOT NULL THEN 'user' ELSE 'organization' END AS owner_type,
+               coalesce(user_id, organization_id) AS owner_id, et, amount, created_at, event_id
+        FROM ev WHERE et IN ('credit_add', 'credit_set', 'credit_consume') AND amount IS NOT NULL
+          AND coalesce(user_id, organization_id) IS NOT NULL),
+  ls AS (SELECT owner_type, owner_id, amount AS set_amount, created_at AS set_at, event_id AS set_id FROM c
+         WHERE et = 'credit_set'
+         QUALIFY row_number() OVER (PARTITION BY owner_type, owner_id ORDER BY created_at DESC, event_id DESC) = 1)
+SELECT c.owner_type, c.owner_id,
+       coalesce(max(ls.set_amount), 0.0)
+         + coalesce(sum(CASE WHEN c.et = 'credit_add' AND (ls.set_at IS NULL OR c.created_at > ls.set_at
+                         OR (c.created_at = ls.set_at AND c.event_id > ls.set_id)) THEN c.amount END), 0.0) AS total,
+       coalesce(sum(CASE WHEN c.et = 'credit_consume' THEN c.amount END), 0.0) AS consumed,
+       coalesce(max(ls.set_amount), 0.0)
+         + coalesce(sum(CASE WHEN c.et = 'credit_add' AND (ls.set_at IS NULL OR c.created_at > ls.set_at
+                         OR (c.created_at = ls.set_at AND c.event_id > ls.set_id)) THEN c.amount END), 0.0)
+         - coalesce(sum(CASE WHEN c.et = 'credit_consume' THEN c.amount END), 0.0) AS remaining,
+       max(c.created_at) AS updated_at
+FROM c LEFT JOIN ls USING (owner_type, owner_id)
+GROUP BY 1, 2
+"""
+
+MEMBERSHIP_PROFILES_DUCKDB_SQL = "WITH r AS (" + ROLE_TABLES_DUCKDB_SQL + """)
+SELECT DISTINCT r.organization_id, r.user_id, r.role, p.full_name, p.email
+FROM r LEFT JOIN profiles p ON p.user_id = r.user_id
+WHERE r.scope = 'organization'
+"""
+
+TENANT_COUNTS_DUCKDB_SQL = "WITH r AS (" + ROLE_TABLES_DUCKDB_SQL + """), o AS (SELECT * FROM r WHERE scope = 'organization'),
+  tot AS (SELECT count(DISTINCT organization_id) AS orgs, count(DISTINCT user_id) AS users FROM o)
+SELECT 'all' AS scope, (SELECT count(*) FROM projects) AS projects, orgs, users FROM tot
+UNION ALL
+SELECT o.organization_id, (SELECT count(*) FROM projects p WHERE p.organization_id = o.organization_id),
+       (SELECT orgs FROM tot), count(*)
+FROM o GROUP BY o.organization_id
+"""

@@ -214,3 +214,73 @@ def catchment_buffer(spark: SparkSession, base: str, km: float = 2.0,
                          F.lit("buffer").alias("catchment_type"),
                          F.lit(metres).alias("distance_m"),
                          G.to_wkt(geom).alias("geometry"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), used as tests.
+
+CURRENT_PLACES_DUCKDB_SQL = """
+SELECT * FROM places
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY updated_at DESC) = 1
+"""
+
+_CP = "WITH cp AS (" + CURRENT_PLACES_DUCKDB_SQL + ")"
+
+PLACES_RATED_AT_LEAST_DUCKDB_SQL = _CP + """
+SELECT place_id, name, category, rating, user_rating_count, business_status, latitude, longitude, updated_at
+FROM cp WHERE rating >= 4.5
+"""
+
+PLACES_NAMED_LIKE_DUCKDB_SQL = _CP + """
+SELECT place_id, name, address, category, updated_at FROM cp WHERE name LIKE '%Cafe%'
+"""
+
+DISTINCT_CATEGORIES_DUCKDB_SQL = "SELECT DISTINCT CAST(category AS VARCHAR) AS value FROM places"
+
+REVIEW_COUNT_MINMAX_DUCKDB_SQL = _CP + """
+, s AS (SELECT min(user_rating_count)::DOUBLE mn, max(user_rating_count)::DOUBLE mx FROM cp)
+SELECT place_id, CASE WHEN user_rating_count IS NULL THEN 0.0 WHEN mx = mn THEN 0.0
+                      ELSE (user_rating_count - mn) / (mx - mn) END AS score
+FROM cp, s
+"""
+
+REVIEW_COUNT_ZSCORE_DUCKDB_SQL = _CP + """
+, s AS (SELECT avg(user_rating_count::DOUBLE) m, stddev_samp(user_rating_count::DOUBLE) sd FROM cp)
+SELECT place_id, CASE WHEN user_rating_count IS NULL THEN 0.0 WHEN sd IS NULL OR sd = 0 THEN 0.0
+                      ELSE (user_rating_count - m) / sd END AS score
+FROM cp, s
+"""
+
+REVIEW_COUNT_ROBUST_DUCKDB_SQL = _CP + """
+, s AS (SELECT quantile_cont(user_rating_count::DOUBLE, 0.25) q1, quantile_cont(user_rating_count::DOUBLE, 0.5) q2,
+               quantile_cont(user_rating_count::DOUBLE, 0.75) q3 FROM cp)
+SELECT place_id, CASE WHEN user_rating_count IS NULL THEN 0.0 WHEN q3 = q1 THEN 0.0
+                      ELSE (user_rating_count - q2) / (q3 - q1) END AS score
+FROM cp, s
+"""
+
+RATING_MAXABS_DUCKDB_SQL = _CP + """
+, s AS (SELECT max(abs(rating)) m FROM cp)
+SELECT place_id, CASE WHEN rating IS NULL THEN 0.0 WHEN m = 0 THEN 0.0 ELSE rating / m END AS score FROM cp, s
+"""
+
+RATING_MEAN_NORMALISED_DUCKDB_SQL = _CP + """
+, s AS (SELECT avg(rating) m, min(rating) mn, max(rating) mx FROM cp)
+SELECT place_id, CASE WHEN rating IS NULL THEN 0.0 WHEN mx = mn THEN 0.0 ELSE (rating - m) / (mx - mn) END AS score
+FROM cp, s
+"""
+
+REVIEW_COUNT_LOG_DUCKDB_SQL = _CP + """
+SELECT place_id, CASE WHEN user_rating_count IS NULL OR user_rating_count < 0 THEN 0.0
+                      ELSE ln(user_rating_count + 1) END AS score
+FROM cp
+"""
+
+WEIGHTED_PLACE_SCORE_DUCKDB_SQL = _CP + """
+, s AS (SELECT min(rating) mn, max(rating) mx FROM cp)
+SELECT place_id,
+       coalesce(2.0 * CASE WHEN rating IS NULL THEN NULL WHEN mx = mn THEN 0.0 ELSE (rating - mn) / (mx - mn) END
+                + 1.0 * CASE WHEN user_rating_count IS NULL OR user_rating_count < 0 THEN NULL
+                             ELSE ln(user_rating_count + 1) END, 0.0) AS score
+FROM cp, s
+"""

@@ -157,3 +157,53 @@ def sql_conditional(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_array(spark: SparkSession, base: str) -> DataFrame:
     return sql_layers(spark, PLACE_ARRAYS_SQL, [load_current_places(spark, base)])
+
+
+# ---------------------------------------------------------------------------
+# The same queries in DuckDB's dialect over the raw tables, used as tests.
+
+_CURRENT = """WITH cp AS (SELECT * FROM places
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY updated_at DESC) = 1)"""
+
+OPERATIONAL_SUMMARY_DUCKDB_SQL = _CURRENT + """, ok AS (SELECT * FROM cp WHERE business_status = 'OPERATIONAL')
+SELECT category, COUNT(*) AS n, AVG(rating) AS avg_rating FROM ok GROUP BY category
+UNION ALL SELECT 'all', COUNT(*), AVG(rating) FROM ok
+"""
+
+PROFILE_STRINGS_DUCKDB_SQL = """
+SELECT user_id, lower(trim(email, ' ')) AS email_clean,
+       substring(lower(trim(email, ' ')), strpos(lower(trim(email, ' ')), '@') + 1) AS domain,
+       CAST(length(full_name) AS INTEGER) AS name_chars,
+       concat(full_name, ' <', lower(trim(email, ' ')), '>') AS label,
+       replace(lower(trim(full_name, ' ')), ' ', '-') AS slug,
+       upper(full_name) AS upper_name
+FROM profiles
+"""
+
+PROJECT_DATES_DUCKDB_SQL = """
+SELECT project_id,
+       CAST(extract(year FROM timezone('UTC', created_at)) AS INTEGER) AS year,
+       CAST(extract(month FROM timezone('UTC', created_at)) AS INTEGER) AS month,
+       CAST(dayofweek(timezone('UTC', created_at)) AS INTEGER) AS dow,
+       CAST(extract(hour FROM timezone('UTC', created_at)) AS INTEGER) AS hour,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-04-01 00:00:00+00') - epoch_us(created_at)) / 86400000000.0) AS BIGINT)
+         AS age_days,
+       updated_at > created_at AS updated_after
+FROM projects
+"""
+
+PLACE_AGGREGATES_DUCKDB_SQL = _CURRENT + """
+SELECT category, COUNT(*) AS n, COUNT(rating) AS n_rated, SUM(user_rating_count) AS reviews,
+       AVG(rating) AS avg_rating, MIN(rating) AS min_rating, MAX(rating) AS max_rating,
+       string_agg(DISTINCT subcategory, ',' ORDER BY subcategory) AS subcategories
+FROM cp GROUP BY category
+"""
+
+PLACE_CONDITIONALS_DUCKDB_SQL = _CURRENT + """
+SELECT place_id,
+       CASE WHEN rating >= 4.5 THEN 'top' WHEN rating >= 3.5 THEN 'good'
+            WHEN rating IS NOT NULL THEN 'low' ELSE 'unrated' END AS tier,
+       COALESCE(business_status, 'UNKNOWN') AS status,
+       NULLIF(price_level, 'PRICE_LEVEL_FREE') AS price
+FROM cp
+"""
