@@ -52,23 +52,11 @@ _QP = _q(1.0)
 AUTHALIC_RADIUS_M = WGS84_A * math.sqrt(_QP / 2.0)
 
 # ---------------------------------------------------------------------------
-# WKT grammar, used to reject malformed text before splitting it.
-_NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_PT = rf"{_NUM}\s+{_NUM}(?:\s+{_NUM})?"
-_PTS = rf"{_PT}(?:\s*,\s*{_PT})*"
-_RING = rf"\(\s*{_PTS}\s*\)"
-_RINGS = rf"{_RING}(?:\s*,\s*{_RING})*"
-_POLY = rf"\(\s*{_RINGS}\s*\)"
-_POLYS = rf"{_POLY}(?:\s*,\s*{_POLY})*"
-_MPT = rf"(?:{_PTS}|\(\s*{_PT}\s*\)(?:\s*,\s*\(\s*{_PT}\s*\))*)"
-WKT_PATTERNS = {
-    "POINT": rf"(?i)^\s*POINT\s*\(\s*{_PT}\s*\)\s*$",
-    "LINESTRING": rf"(?i)^\s*LINESTRING\s*{_RING}\s*$",
-    "POLYGON": rf"(?i)^\s*POLYGON\s*{_POLY}\s*$",
-    "MULTIPOINT": rf"(?i)^\s*MULTIPOINT\s*\(\s*{_MPT}\s*\)\s*$",
-    "MULTILINESTRING": rf"(?i)^\s*MULTILINESTRING\s*\(\s*{_RINGS}\s*\)\s*$",
-    "MULTIPOLYGON": rf"(?i)^\s*MULTIPOLYGON\s*\(\s*{_POLYS}\s*\)\s*$",
-}
+# WKT validation.  Java's regex engine recurses once per repetition of a
+# group, so a grammar regex overflows the stack on long geometries; instead
+# the text is checked with a character class, its bracket skeleton is
+# collapsed with plain replaces, and every parsed coordinate must be a number.
+_WKT_CHARS = r"^[-+0-9eE. ,()]+$"
 KIND_NAMES = {
     "POINT": "Point", "LINESTRING": "LineString", "POLYGON": "Polygon",
     "MULTIPOINT": "MultiPoint", "MULTILINESTRING": "MultiLineString",
@@ -86,9 +74,11 @@ def let(value: Column, body) -> Column:
 
 
 def _vertex(text: Column) -> Column:
-    xy = F.split(F.trim(text), r"\s+")
-    return F.struct(F.try_element_at(xy, F.lit(1)).try_cast("double").alias("x"),
-                    F.try_element_at(xy, F.lit(2)).try_cast("double").alias("y"))
+    def build(xy: Column) -> Column:
+        ok = F.size(xy).isin(2, 3)
+        return F.struct(F.when(ok, F.try_element_at(xy, F.lit(1)).try_cast("double")).alias("x"),
+                        F.when(ok, F.try_element_at(xy, F.lit(2)).try_cast("double")).alias("y"))
+    return let(F.split(F.trim(text), r"\s+"), build)
 
 
 def _ring(text: Column) -> Column:
@@ -109,6 +99,19 @@ def make_geometry(kind: Column, parts: Column) -> Column:
     return let(parts.cast(PARTS_T), build)
 
 
+def _skeleton_ok(key: str, skel: Column) -> Column:
+    """Bracket structure check for one WKT kind (skel holds only the brackets)."""
+    once = F.replace(skel, F.lit("()"), F.lit(""))
+    twice = F.replace(once, F.lit("()"), F.lit(""))
+    if key in ("POINT", "LINESTRING"):
+        return skel == "()"
+    if key in ("POLYGON", "MULTILINESTRING"):
+        return skel.startswith("((") & (once == "()")
+    if key == "MULTIPOINT":
+        return (skel == "()") | (skel.startswith("((") & (once == "()"))
+    return skel.startswith("(((") & (twice == "()")
+
+
 def _parse_wkt(raw: Column) -> Column:
     upper = F.upper(raw)
     keyword = F.regexp_extract(upper, r"^([A-Z]+)", 1)
@@ -116,6 +119,8 @@ def _parse_wkt(raw: Column) -> Column:
 
     def with_norm(norm: Column) -> Column:
         n = F.length(norm)
+        skel = F.regexp_replace(norm, r"[^()]", "")
+        chars_ok = norm.rlike(_WKT_CHARS)
 
         def sub(k: int) -> Column:
             return F.substring(norm, k + 1, 1 << 30).substr(F.lit(1), n - 2 * k)
@@ -135,11 +140,16 @@ def _parse_wkt(raw: Column) -> Column:
         for key, value in (("POINT", point_p), ("LINESTRING", line_p), ("POLYGON", polygon_p),
                            ("MULTIPOINT", multipoint_p), ("MULTILINESTRING", multiline_p),
                            ("MULTIPOLYGON", multipolygon_p)):
-            ok = (keyword == key) & raw.rlike(WKT_PATTERNS[key])
+            ok = (keyword == key) & chars_ok & _skeleton_ok(key, skel)
             parts = parts.when(ok, value.cast(PARTS_T))
             kinds = kinds.when(ok, F.lit(KIND_NAMES[key]))
-        return let(F.struct(kinds.alias("k"), parts.alias("p")),
-                   lambda kp: F.when(kp["k"].isNotNull(), make_geometry(kp["k"], kp["p"])))
+
+        def finish(kp):
+            verts = F.flatten(F.flatten(kp["p"]))
+            numeric = F.forall(verts, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
+            return F.when(kp["k"].isNotNull() & F.coalesce(numeric, F.lit(False)),
+                          make_geometry(kp["k"], kp["p"]))
+        return let(F.struct(kinds.alias("k"), parts.alias("p")), finish)
 
     norm = F.regexp_replace(F.regexp_replace(raw, r"^[A-Za-z]+\s*", ""), r"\s*([(),])\s*", "$1")
     return let(norm, with_norm)
