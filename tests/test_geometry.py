@@ -122,3 +122,28 @@ def test_geodesic_area_of_a_degree_box(spark):
     row = spark.createDataFrame([("POLYGON((80 0, 80.1 0, 80.1 0.1, 80 0.1, 80 0))",)], ["w"]).select(
         G.geodesic_area(G.from_wkt(F.col("w"))).alias("a")).first()
     assert row["a"] == pytest.approx(1.2308e8, rel=2e-3)
+
+
+def test_road_corridor_tolerance():
+    from mapweave.functions.geodesic import line_corridor
+    from mapweave.functions import planar as P
+    line = [(81.779008, 12.0), (82.678969, 12.0)]
+    poly = line_corridor(line, 100.0)
+    ring = poly[0][0]
+
+    def dist_to_line(p):
+        # Distance to the densified geodesic, by the nearest of many sample points.
+        from mapweave.functions.geodesic import densify
+        pts = densify(line[0], line[1], 20.0)
+        return min(_ellipsoid_distance(p[0], p[1], q[0], q[1]) for q in pts[::1])
+
+    for v in ring[:: max(1, len(ring) // 60)]:
+        assert dist_to_line(v) <= 101.0
+    # Points 99 m north and south of the middle of the line lie inside.
+    mid = (82.2289885, 12.0)
+    for north in (99.0, -99.0):
+        lat = 12.0 + math.degrees(north / 6335439.0)
+        from mapweave.functions.geodesic import densify
+        gc = densify(line[0], line[1], 1000.0)
+        base_lat = min(gc, key=lambda q: abs(q[0] - mid[0]))[1]
+        assert P.position((mid[0], base_lat + (lat - 12.0)), poly) == 1

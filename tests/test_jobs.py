@@ -145,3 +145,21 @@ def test_spatial_join_plan_has_no_cartesian_product(spark):
     base = os.path.join(data_root(), "sf0.01")
     plan = places.district_market_score(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_route_search_paths_agree(spark):
+    from mapweave.operators import network as N
+    # A small directed graph with a one-way edge and two equal-length routes from 1 to 4.
+    arcs = spark.createDataFrame([
+        (1, 2, 10, 1.0, True), (2, 1, 10, 1.0, False), (2, 4, 11, 1.0, True), (4, 2, 11, 1.0, False),
+        (1, 3, 12, 1.0, True), (3, 1, 12, 1.0, False), (3, 4, 13, 1.0, True), (4, 3, 13, 1.0, False),
+        (4, 5, 14, 2.5, True), (6, 6, 15, 1.0, True)], "src long, dst long, edge_id long, cost double, forward boolean")
+    pairs = spark.createDataFrame([(1, 4), (1, 5), (5, 1), (1, 1), (1, 6)], "origin long, dest long")
+    fast = {(r["origin"], r["dest"]): (r["total_distance"], r["path"]) for r in N.route_pairs(pairs, arcs).collect()}
+    slow = {(r["origin"], r["dest"]): (r["total_distance"], r["path"])
+            for r in N._routes_by_joins(pairs, arcs, 100).collect()}
+    assert fast == slow
+    assert fast[(1, 4)] == (2.0, [10, 11])
+    assert fast[(1, 5)] == (4.5, [10, 11, 14])
+    assert fast[(5, 1)] == (None, None)
+    assert fast[(1, 1)] == (0.0, [])
