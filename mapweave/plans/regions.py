@@ -399,3 +399,42 @@ def nearest_other_place(spark: SparkSession, base: str) -> DataFrame:
                   exclude_same_key=True)
     return res.select("place_id", F.col("t_place_id").alias("place_id_1"),
                       F.col("t_category").alias("category_1"), F.col("distance_m").alias("nearest_m_distance"))
+
+
+# ---------------------------------------------------------------------------
+# Stored geocoder responses
+
+GEOCODER_RESPONSE_T = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
+    T.StructField("address_components", T.ArrayType(T.StructType([
+        T.StructField("types", T.ArrayType(T.StringType())),
+        T.StructField("short_name", T.StringType()),
+        T.StructField("long_name", T.StringType())])))])))])
+
+
+def address_components(df: DataFrame, response_col: str = "response") -> DataFrame:
+    """Flatten stored geocoder responses into postal code, state, city, district and tehsil.
+
+    Each component counts for the first field its types match (postal code;
+    locality, administrative levels 2, 1 and 3 when also political), and the
+    last matching component over all results wins.  Other columns are kept.
+    """
+    parsed = F.from_json(F.col(response_col), GEOCODER_RESPONSE_T)
+    comps = F.flatten(F.transform(F.coalesce(parsed["results"], F.array()),
+                                  lambda r: F.coalesce(r["address_components"], F.array())))
+
+    def category(c):
+        t = F.coalesce(c["types"], F.array().cast("array<string>"))
+        political = F.array_contains(t, "political")
+        return (F.when(F.array_contains(t, "postal_code"), F.lit("postal_code"))
+                .when(F.array_contains(t, "locality") & political, F.lit("city"))
+                .when(F.array_contains(t, "administrative_area_level_2") & political, F.lit("district"))
+                .when(F.array_contains(t, "administrative_area_level_1") & political, F.lit("state"))
+                .when(F.array_contains(t, "administrative_area_level_3") & political, F.lit("tehsil")))
+
+    def last_of(field: str, name: str):
+        return F.try_element_at(F.filter(comps, lambda c: category(c) == field), F.lit(-1))[name]
+
+    return df.select("*", last_of("postal_code", "short_name").alias("postal_code"),
+                     last_of("state", "long_name").alias("state"), last_of("city", "long_name").alias("city"),
+                     last_of("district", "long_name").alias("district"),
+                     last_of("tehsil", "long_name").alias("tehsil")).drop(response_col)
