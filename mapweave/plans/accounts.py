@@ -138,6 +138,28 @@ def apply_credit_changes(spark: SparkSession, base: str) -> DataFrame:
     return credit_changes(read_table(spark, base, "account_events"))
 
 
+def upsert_credits(balances: DataFrame, events: DataFrame) -> DataFrame:
+    """Apply a batch of credit events to a stored balance table, inserting new owners.
+
+    A set in the batch replaces the stored total (later adds count on top);
+    otherwise adds accumulate on the stored total.  Consumption always adds.
+    """
+    keys = ["owner_type", "owner_id"]
+    delta = credit_changes(events)
+    sets = (clean_events(events).where(F.col("etype") == "credit_set")
+            .select(F.when(F.col("user_id").isNotNull(), F.lit("user")).otherwise(F.lit("organization"))
+                    .alias("owner_type"), F.coalesce("user_id", "organization_id").alias("owner_id"))
+            .distinct().withColumn("has_set", F.lit(True)))
+    d = delta.join(sets, keys, "left")
+    out = balances.select(*keys, F.col("total").alias("old_total"), F.col("consumed").alias("old_consumed"),
+                          F.col("updated_at").alias("old_updated")).join(d, keys, "full")
+    total = F.when(F.col("has_set"), F.col("total")).otherwise(
+        F.coalesce("old_total", F.lit(0.0)) + F.coalesce("total", F.lit(0.0)))
+    consumed = F.coalesce("old_consumed", F.lit(0.0)) + F.coalesce("consumed", F.lit(0.0))
+    return out.select(*keys, total.alias("total"), consumed.alias("consumed"), (total - consumed).alias("remaining"),
+                      F.greatest("old_updated", "updated_at").alias("updated_at"))
+
+
 def user_balances(events: DataFrame) -> DataFrame:
     return (credit_changes(events).where(F.col("owner_type") == "user")
             .select(F.col("owner_id").alias("user_id"), "total", "consumed", "remaining"))
@@ -381,6 +403,26 @@ def project_sharing(spark: SparkSession, base: str) -> DataFrame:
         "saved_by_name", F.coalesce("shared_with", F.lit(0)).cast("long").alias("shared_with"))
 
 
+def apply_reassignment(projects: DataFrame, project_role_table: DataFrame, org_role_table: DataFrame,
+                       moves: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Updated (projects, project roles, organisation roles) after hand-over ``moves``.
+
+    Moved projects get their new owner, whose project role becomes owner;
+    the leaver loses every role in that organisation only.
+    """
+    m = moves.select("project_id", "organization_id", "leaver_id", "new_owner_id")
+    new_projects = projects.join(m.select("project_id", "new_owner_id"), "project_id", "left") \
+        .withColumn("user_id", F.coalesce("new_owner_id", "user_id")).drop("new_owner_id")
+    leavers = m.select("organization_id", F.col("leaver_id").alias("user_id")).distinct()
+    kept = project_role_table.join(leavers, ["organization_id", "user_id"], "left_anti") \
+        .join(m.select("project_id", F.col("new_owner_id").alias("user_id")), ["project_id", "user_id"], "left_anti")
+    owners = m.select("project_id", F.col("new_owner_id").alias("user_id"), "organization_id",
+                      F.lit("owner").alias("role"), F.current_timestamp().alias("assigned_at"))
+    new_project_roles = kept.unionByName(owners.select(*kept.columns))
+    new_org_roles = org_role_table.join(leavers, ["organization_id", "user_id"], "left_anti")
+    return new_projects, new_project_roles, new_org_roles
+
+
 def reassign_projects(spark: SparkSession, base: str) -> DataFrame:
     """Hand each leaver's projects in an organisation to the heir, an editor or an admin."""
     events = read_table(spark, base, "account_events")

@@ -21,6 +21,7 @@ def current_places(places: DataFrame) -> DataFrame:
 
 
 def load_current_places(spark: SparkSession, base: str) -> DataFrame:
+    """Current places of the crawl table in ``base``: the newest observation of each place."""
     return current_places(read_table(spark, base, "places"))
 
 

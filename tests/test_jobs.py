@@ -163,3 +163,47 @@ def test_route_search_paths_agree(spark):
     assert fast[(1, 5)] == (4.5, [10, 11, 14])
     assert fast[(5, 1)] == (None, None)
     assert fast[(1, 1)] == (0.0, [])
+
+
+def test_current_places_upsert_is_idempotent(spark, scratch_dir):
+    base = os.path.join(data_root(), "odd")
+    raw = spark.read.parquet(os.path.join(base, "places.parquet"))
+    first = places.upsert_current_places(spark, raw, os.path.join(scratch_dir, "none"), os.path.join(scratch_dir, "v1"))
+    again = places.upsert_current_places(spark, raw, os.path.join(scratch_dir, "v1"), os.path.join(scratch_dir, "v2"))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    older = raw.withColumn("updated_at", F.col("updated_at") - F.expr("INTERVAL 400 DAYS"))
+    third = places.upsert_current_places(spark, older, os.path.join(scratch_dir, "v2"), os.path.join(scratch_dir, "v3"))
+    assert sorted(map(tuple, third.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_credit_upsert_matches_full_replay(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    events = spark.read.parquet(os.path.join(base, "account_events.parquet"))
+    cut = events.agg(F.expr("percentile_approx(unix_micros(created_at), 0.5)")).first()[0]
+    early = events.where(F.unix_micros("created_at") <= cut)
+    late = events.where(F.unix_micros("created_at") > cut)
+    stepwise = accounts.upsert_credits(accounts.credit_changes(early), late)
+    full = accounts.credit_changes(events)
+    a = {(r["owner_type"], r["owner_id"]): (round(r["total"], 6), round(r["consumed"], 6)) for r in stepwise.collect()}
+    b = {(r["owner_type"], r["owner_id"]): (round(r["total"], 6), round(r["consumed"], 6)) for r in full.collect()}
+    assert a == b
+
+
+def test_published_documents_keep_entries_and_add_layers(spark):
+    from mapweave.plans import layers
+    base = os.path.join(data_root(), "sf0.01")
+    uploads, projects = (spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("uploads", "projects"))
+    plan = layers.publish_plan(uploads, projects)
+    docs = layers.published_documents(projects, plan, layers.upload_to_layer(spark, base))
+    by_project = {r["project_id"]: json.loads(r["document"]) for r in docs.collect()}
+    for p in plan.collect():
+        doc = by_project[p["project_id"]]
+        assert doc["layers"][p["layer_id"]]["name"] == p["title"]
+    originals = {r["project_id"]: r["document"] for r in projects.collect()}
+    for pid, doc in by_project.items():
+        try:
+            old = json.loads(originals[pid])
+        except (TypeError, ValueError):
+            continue
+        for k, v in old.get("layers", {}).items():
+            assert doc["layers"].get(k) == v or any(k == p["layer_id"] for p in plan.collect())
