@@ -13,17 +13,17 @@ from mapweave.functions import geometry as G
 def latest_by_key(df: DataFrame, key: str | list[str], order: str | list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order``.
 
-    ``max_by`` over a struct of all columns is a partial aggregate, so each
-    map task collapses its own repeats before the shuffle; a hot key costs
-    one combined row per task, not all its rows in one task.
+    Rows equal in key and order must be copies.  Each column is its own
+    ``max_by`` (a partial aggregate), so each map task collapses its repeats
+    before the shuffle and Catalyst drops the aggregates, and the scanned
+    columns, that a later projection does not use.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) for c in orders])
-    agg = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("__mw_row"))
-    return agg.select(*[F.col("__mw_row")[c].alias(c) for c in cols])
+    ordering = F.struct(*[F.col(c) for c in orders]) if len(orders) > 1 else F.col(orders[0])
+    rest = [c for c in df.columns if c not in keys]
+    agg = df.groupBy(*keys).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in rest])
+    return agg.select(*df.columns)
 
 
 def with_wkt_geometry(df: DataFrame, wkt_col: str, out: str = "geometry") -> DataFrame:
