@@ -105,3 +105,20 @@ def test_written_layer_reads_back(spark, scratch_dir, layers):
     a = {r["rid"]: r["geometry"]["parts"] for r in back.collect()}
     b = {r["rid"]: r["geometry"]["parts"] for r in base.collect()}
     assert a == b
+
+
+def test_buffers_of_each_kind(spark):
+    from mapweave.functions import planar as P
+    from mapweave.operators.buffers import buffer
+    df = spark.createDataFrame([(1, "POINT(77 28)"), (2, "LINESTRING(77 28, 77.01 28)"),
+                                (3, "POLYGON((77 28, 77.01 28, 77.01 28.01, 77 28.01, 77 28))"), (4, None)],
+                               "id int, w string").withColumn("geometry", G.from_wkt(F.col("w")))
+    out = {r["id"]: r["geometry"] for r in buffer(df, 100.0).collect()}
+    assert out[4] is None
+    for k in (1, 2, 3):
+        assert out[k]["kind"] == "Polygon"
+    parts = [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in out[3]["parts"]]
+    # The grown square contains its own corner and a point 90 m east of its east edge.
+    assert P.position((77.01, 28.01), parts) == 1
+    assert P.position((77.01 + 90 / 98200.0, 28.005), parts) == 1
+    assert P.position((77.01 + 120 / 98200.0, 28.005), parts) == -1
