@@ -579,3 +579,56 @@ SELECT o.organization_id, (SELECT count(*) FROM projects p WHERE p.organization_
        (SELECT orgs FROM tot), count(*)
 FROM o GROUP BY o.organization_id
 """
+
+ALL_CREDIT_BALANCES_DUCKDB_SQL = "WITH b AS (" + CREDIT_BALANCES_REPLAY_DUCKDB_SQL + """),
+  u AS (SELECT DISTINCT 'user' AS owner_type, user_id AS owner_id FROM profiles)
+SELECT coalesce(u.owner_type, b.owner_type) AS owner_type, coalesce(u.owner_id, b.owner_id) AS owner_id,
+       coalesce(b.total, 0.0) AS total, coalesce(b.consumed, 0.0) AS consumed, coalesce(b.remaining, 0.0) AS remaining
+FROM u FULL OUTER JOIN b ON u.owner_type = b.owner_type AND u.owner_id = b.owner_id
+"""
+
+PROFILE_SEARCH_PAGE_DUCKDB_SQL = "WITH b AS (" + CREDIT_BALANCES_REPLAY_DUCKDB_SQL + """),
+  m AS (SELECT user_id, full_name, email FROM profiles
+        WHERE contains(lower(full_name), 'ra') OR contains(lower(email), 'ra')),
+  t AS (SELECT count(*) AS total_count FROM m)
+SELECT m.user_id, m.full_name, m.email, coalesce(b.total, 0.0) AS total_credits,
+       coalesce(b.consumed, 0.0) AS consumed_credits, coalesce(b.remaining, 0.0) AS remaining_credits,
+       CAST(row_number() OVER (ORDER BY m.full_name ASC NULLS LAST, m.user_id) - 1 AS INTEGER) AS position,
+       t.total_count
+FROM m LEFT JOIN b ON b.owner_type = 'user' AND b.owner_id = m.user_id CROSS JOIN t
+QUALIFY position < 10
+"""
+
+KEY_ENDPOINT_REPLAY_DUCKDB_SQL = _EVENTS_SQL + """
+, last AS (SELECT key_id, endpoint, et FROM ev
+           WHERE et IN ('endpoint_add', 'endpoint_remove') AND key_id IS NOT NULL AND endpoint IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY key_id, endpoint ORDER BY created_at DESC, event_id DESC) = 1),
+  per AS (SELECT key_id, list(endpoint) FILTER (WHERE et = 'endpoint_add') AS adds,
+                 list(endpoint) FILTER (WHERE et = 'endpoint_remove') AS removes FROM last GROUP BY key_id),
+  k AS (SELECT key_id, list_sort(list_distinct(coalesce(allowed_endpoints, []))) AS start FROM api_keys),
+  f AS (SELECT k.key_id, k.start,
+               list_sort(list_distinct(list_concat(
+                 list_filter(k.start, lambda e: NOT list_contains(coalesce(p.removes, []), e)),
+                 coalesce(p.adds, [])))) AS final
+        FROM k LEFT JOIN per p ON p.key_id = k.key_id)
+SELECT key_id, final AS allowed_endpoints, final <> start AS changed FROM f
+"""
+
+DOMAIN_PROFILES_DUCKDB_SQL = """
+WITH p AS (SELECT user_id, created_at, full_name AS stored, lower(trim(email, ' ')) AS em FROM profiles),
+  d AS (SELECT user_id, created_at,
+               CASE WHEN stored IS NOT NULL AND length(stored) > 0 THEN stored
+                    ELSE array_to_string(list_transform(string_split(
+                           translate(CASE WHEN strpos(em, '@') > 0 THEN split_part(em, '@', 1) ELSE em END, '._', '  '),
+                           ' '), lambda w: upper(w[1:1]) || lower(w[2:])), ' ') END AS full_name,
+               CASE WHEN strpos(em, '@') > 0 THEN substr(em, strpos(em, '@') + 1) END AS domain
+        FROM p),
+  c AS (SELECT *, domain IS NOT NULL AND domain NOT IN ('gmail.com', 'yahoo.com', 'hotmail.com', 'outlook.com',
+          'live.com', 'postbox.example', 'mailhub.example', 'inbox.test', 'letters.test', 'webpost.example')
+          AS company FROM d),
+  firsts AS (SELECT domain, arg_min(user_id, (created_at, user_id)) AS first_user FROM c WHERE company GROUP BY domain)
+SELECT c.user_id, c.full_name, c.full_name || '''s Org' AS personal_org, c.domain,
+       CASE WHEN c.company THEN split_part(c.domain, '.', 1) END AS domain_org,
+       coalesce(f.first_user = c.user_id, false) AS is_domain_admin
+FROM c LEFT JOIN firsts f ON f.domain = c.domain
+"""
