@@ -285,3 +285,22 @@ SELECT place_id,
                              ELSE ln(user_rating_count + 1) END, 0.0) AS score
 FROM cp, s
 """
+
+
+def _district_market_sql() -> str:
+    from mapweave.plans import spatial_sql as S
+    hit = S.in_box("d", "cp.longitude", "cp.latitude") + " AND " + S.covers("d.parts", "cp.longitude", "cp.latitude")
+    return ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("d", "level = 'DISTRICT' AND boundary IS NOT NULL") + f""",
+  pairs AS (SELECT d.region_id, cp.place_id, cp.rating FROM d JOIN cp ON {hit}),
+  s AS (SELECT d.region_id, d.name, count(pairs.place_id) AS place_count, avg(pairs.rating) AS avg_rating
+        FROM d LEFT JOIN pairs ON pairs.region_id = d.region_id GROUP BY d.region_id, d.name),
+  st AS (SELECT min(place_count)::DOUBLE a, max(place_count)::DOUBLE b, min(avg_rating) c, max(avg_rating) e FROM s),
+  sc AS (SELECT s.*, coalesce(2.0 * CASE WHEN b = a THEN 0.0 ELSE (place_count - a) / (b - a) END
+                       + 1.0 * CASE WHEN avg_rating IS NULL THEN NULL WHEN e = c THEN 0.0
+                                    ELSE (avg_rating - c) / (e - c) END, 0.0) AS score FROM s, st)
+SELECT region_id, name, place_count, avg_rating, score,
+       CAST(row_number() OVER (ORDER BY score DESC, region_id) AS INTEGER) AS rank FROM sc""")
+
+
+# Districts ranked as markets, with the closed point-in-polygon rule written in list lambdas.
+DISTRICT_MARKET_SCORE_DUCKDB_SQL = _district_market_sql()

@@ -438,3 +438,73 @@ def address_components(df: DataFrame, response_col: str = "response") -> DataFra
                      last_of("state", "long_name").alias("state"), last_of("city", "long_name").alias("city"),
                      last_of("district", "long_name").alias("district"),
                      last_of("tehsil", "long_name").alias("tehsil")).drop(response_col)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), used as tests.
+
+def _pairs_sql(region_alias: str, extra: str = "") -> str:
+    from mapweave.plans import spatial_sql as S
+    return (f"{region_alias}.parts IS NOT NULL AND " + S.in_box(region_alias, "cp.longitude", "cp.latitude")
+            + " AND " + S.covers(f"{region_alias}.parts", "cp.longitude", "cp.latitude") + extra)
+
+
+def _reference_sql() -> dict:
+    from mapweave.plans import spatial_sql as S
+    levels = "'PINCODE', 'STATE', 'TOWN', 'DISTRICT', 'TEHSIL', 'VILLAGE'"
+    out = {}
+    out["reverse_geocode"] = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", f"level IN ({levels})") + f""",
+  pairs AS (SELECT cp.place_id, r.level, r.region_id, r.name, r.code FROM r JOIN cp ON {_pairs_sql('r')})
+SELECT cp.place_id,
+       first(p.code ORDER BY p.region_id) FILTER (WHERE p.level = 'PINCODE') AS postal_code,
+       first(p.name ORDER BY p.region_id) FILTER (WHERE p.level = 'STATE') AS state,
+       first(p.name ORDER BY p.region_id) FILTER (WHERE p.level = 'TOWN') AS city,
+       first(p.name ORDER BY p.region_id) FILTER (WHERE p.level = 'DISTRICT') AS district,
+       first(p.name ORDER BY p.region_id) FILTER (WHERE p.level = 'TEHSIL') AS tehsil,
+       first(p.name ORDER BY p.region_id) FILTER (WHERE p.level = 'VILLAGE') AS locality
+FROM cp LEFT JOIN pairs p ON p.place_id = cp.place_id GROUP BY cp.place_id""")
+    out["pincode_aggregates"] = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", "level = 'PINCODE'") + f""",
+  pairs AS (SELECT r.region_id, cp.place_id, cp.rating, cp.user_rating_count FROM r JOIN cp ON {_pairs_sql('r')})
+SELECT r.region_id, r.code, count(p.place_id) AS count, sum(p.user_rating_count) AS reviews, avg(p.rating) AS avg,
+       min(p.rating) AS min, max(p.rating) AS max
+FROM r LEFT JOIN pairs p ON p.region_id = r.region_id GROUP BY r.region_id, r.code""")
+    out["tehsil_poi_counts"] = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", "level = 'TEHSIL'") + f""",
+  pairs AS (SELECT r.region_id, cp.category FROM r JOIN cp ON {_pairs_sql('r')}
+            WHERE cp.category IN ('food', 'health', 'retail'))
+SELECT r.region_id, count(*) FILTER (WHERE p.category = 'food') AS food,
+       count(*) FILTER (WHERE p.category = 'health') AS health, count(*) FILTER (WHERE p.category = 'retail') AS retail
+FROM r LEFT JOIN pairs p ON p.region_id = r.region_id GROUP BY r.region_id""")
+    out["district_insights"] = ("WITH " + S.CURRENT_PLACES + """, ok AS (SELECT * FROM cp
+     WHERE primary_type IN ('restaurant', 'cafe', 'bakery', 'supermarket', 'pharmacy') AND rating >= 4.0
+       AND rating < 4.8 AND user_rating_count >= 5
+       AND price_level IN ('PRICE_LEVEL_INEXPENSIVE', 'PRICE_LEVEL_MODERATE') AND business_status = 'OPERATIONAL'), """
+        + S.regions_cte("r", "level = 'DISTRICT'") + f""",
+  pairs AS (SELECT r.region_id, cp.rating, cp.user_rating_count FROM r JOIN ok AS cp ON {_pairs_sql('r')})
+SELECT r.region_id, count(p.region_id) AS place_count, avg(p.rating) AS avg_rating,
+       coalesce(sum(p.user_rating_count), 0) AS total_reviews
+FROM r LEFT JOIN pairs p ON p.region_id = r.region_id GROUP BY r.region_id""")
+    inside = S.interior("r.parts", "cp.longitude", "cp.latitude")
+    out["state_relations"] = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", "level = 'STATE'") + f""",
+  pairs AS (SELECT r.region_id, {inside} AS inside FROM r JOIN cp ON {_pairs_sql('r')})
+SELECT r.region_id, count(p.region_id) AS n_intersects, count(*) FILTER (WHERE p.inside) AS n_within
+FROM r LEFT JOIN pairs p ON p.region_id = r.region_id GROUP BY r.region_id""")
+    out["pincode_pairs"] = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", "level = 'PINCODE' AND boundary IS NOT NULL") + f"""
+SELECT cp.place_id AS place_id_b, cp.category AS category_b, r.region_id AS region_id_j, r.code AS code_j,
+       'POINT(' || CAST(cp.longitude AS VARCHAR) || ' ' || CAST(cp.latitude AS VARCHAR) || ')' AS geometry
+FROM r JOIN cp ON {_pairs_sql('r')}""")
+    return out
+
+
+_REFERENCE = _reference_sql()
+# Region enrichment of current places: containing region of each level, smallest id first.
+REVERSE_GEOCODE_DUCKDB_SQL = _REFERENCE["reverse_geocode"]
+# Place statistics per postal-code region.
+PINCODE_PLACE_AGGREGATES_DUCKDB_SQL = _REFERENCE["pincode_aggregates"]
+# Requested category counts per tehsil.
+TEHSIL_POI_COUNTS_DUCKDB_SQL = _REFERENCE["tehsil_poi_counts"]
+# Filtered place statistics per district.
+DISTRICT_PLACE_INSIGHTS_DUCKDB_SQL = _REFERENCE["district_insights"]
+# Places intersecting and strictly within each state.
+STATE_PLACE_RELATIONS_DUCKDB_SQL = _REFERENCE["state_relations"]
+# Place and postal-code region pairs.
+PLACE_PINCODE_PAIRS_DUCKDB_SQL = _REFERENCE["pincode_pairs"]
