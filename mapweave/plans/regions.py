@@ -508,3 +508,27 @@ DISTRICT_PLACE_INSIGHTS_DUCKDB_SQL = _REFERENCE["district_insights"]
 STATE_PLACE_RELATIONS_DUCKDB_SQL = _REFERENCE["state_relations"]
 # Place and postal-code region pairs.
 PLACE_PINCODE_PAIRS_DUCKDB_SQL = _REFERENCE["pincode_pairs"]
+
+
+def _nearest_sql() -> tuple[str, str]:
+    from mapweave.plans import spatial_sql as S
+    d = S.haversine("a.longitude", "a.latitude", "b.longitude", "b.latitude")
+    other = ("WITH " + S.CURRENT_PLACES + f""",
+  pairs AS (SELECT a.place_id, b.place_id AS pid, b.category, {d} AS dist FROM cp a JOIN cp b ON a.place_id <> b.place_id)
+SELECT cp.place_id, first(p.pid ORDER BY p.dist, p.pid) AS place_id_1,
+       first(p.category ORDER BY p.dist, p.pid) AS category_1, min(p.dist) AS nearest_m_distance
+FROM cp LEFT JOIN pairs p ON p.place_id = cp.place_id GROUP BY cp.place_id""")
+    cx, cy = S.centroid_xy("t.parts")
+    dh = S.haversine("t.cx", "t.cy", "h.longitude", "h.latitude")
+    hospital = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("r", "level = 'TOWN' AND boundary IS NOT NULL")
+                + f""", t AS (SELECT region_id, {cx.replace('t.parts', 'parts')} AS cx, {cy.replace('t.parts', 'parts')} AS cy FROM r),
+  h AS (SELECT place_id, name, longitude, latitude FROM cp WHERE subcategory = 'hospital'),
+  pairs AS (SELECT t.region_id, h.place_id, h.name, {dh} AS dist FROM t CROSS JOIN h)
+SELECT t.region_id, first(p.place_id ORDER BY p.dist, p.place_id) AS place_id,
+       first(p.name ORDER BY p.dist, p.place_id) AS name, min(p.dist) / 1000.0 AS nearest_km_distance
+FROM t LEFT JOIN pairs p ON p.region_id = t.region_id GROUP BY t.region_id""")
+    return other, hospital
+
+
+# Nearest other current place of every place, by brute force over all pairs.
+NEAREST_OTHER_PLACE_DUCKDB_SQL, NEAREST_HOSPITAL_DUCKDB_SQL = _nearest_sql()

@@ -56,3 +56,25 @@ def in_box(alias: str, px: str, py: str) -> str:
 
 CURRENT_PLACES = ("cp AS (SELECT * FROM places QUALIFY row_number() OVER "
                   "(PARTITION BY place_id ORDER BY updated_at DESC) = 1)")
+
+# Signed cross products of a closed ring's edges, and the ring-moment sums built from them.
+_CROSS_I = "(r[i][1] * r[i + 1][2] - r[i + 1][1] * r[i][2])"
+_RING_SUMS = ("struct_pack(a := list_sum(list_transform(range(1, len(r)), lambda i: " + _CROSS_I + ")), "
+              "mx := list_sum(list_transform(range(1, len(r)), lambda i: (r[i][1] + r[i + 1][1]) * " + _CROSS_I + ")), "
+              "my := list_sum(list_transform(range(1, len(r)), lambda i: (r[i][2] + r[i + 1][2]) * " + _CROSS_I + ")))")
+
+
+def centroid_xy(parts: str) -> tuple[str, str]:
+    """SQL for the planar centroid (area-weighted, shells positive and holes negative)."""
+    signed = ("flatten(list_transform(" + parts + ", lambda q: list_transform(range(1, len(q) + 1), lambda k: "
+              "list_transform([q[k]], lambda r: struct_pack(s := (CASE WHEN k = 1 THEN 1 ELSE -1 END) * "
+              "sign(" + _RING_SUMS + ".a), m := " + _RING_SUMS + "))[1])))")
+    a = f"list_sum(list_transform({signed}, lambda t: t.s * t.m.a))"
+    mx = f"list_sum(list_transform({signed}, lambda t: t.s * t.m.mx))"
+    my = f"list_sum(list_transform({signed}, lambda t: t.s * t.m.my))"
+    return f"({mx}) / (3.0 * ({a}))", f"({my}) / (3.0 * ({a}))"
+
+
+def haversine(lon1: str, lat1: str, lon2: str, lat2: str, radius: float = 6371008.8) -> str:
+    return (f"(2 * {radius} * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
