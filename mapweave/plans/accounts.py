@@ -632,3 +632,20 @@ SELECT c.user_id, c.full_name, c.full_name || '''s Org' AS personal_org, c.domai
        coalesce(f.first_user = c.user_id, false) AS is_domain_admin
 FROM c LEFT JOIN firsts f ON f.domain = c.domain
 """
+
+ROLE_GRANT_CATALOG_DUCKDB_SQL = _EVENTS_SQL + """
+, g AS (SELECT organization_id, lower(trim(role)) AS role, permission, is_granted FROM ev
+        WHERE et = 'grant_set' AND lower(trim(level)) = 'role' AND organization_id IS NOT NULL
+          AND role IS NOT NULL AND permission IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY organization_id, lower(trim(role)), permission
+                                   ORDER BY created_at DESC, event_id DESC) = 1)
+SELECT organization_id, role, list(struct_pack(permission := permission, is_granted := is_granted)
+                                   ORDER BY permission) AS grants
+FROM g GROUP BY organization_id, role
+"""
+
+ROLE_CLAIMS_DUCKDB_SQL = "WITH r AS (" + ROLE_TABLES_DUCKDB_SQL + """),
+  o AS (SELECT user_id, organization_id, list_sort(list_distinct(list(role))) AS roles FROM r
+        WHERE scope = 'organization' AND role IS NOT NULL GROUP BY user_id, organization_id)
+SELECT user_id, map_from_entries(list(struct_pack(k := organization_id, v := roles))) AS claims FROM o GROUP BY user_id
+"""

@@ -532,3 +532,44 @@ FROM t LEFT JOIN pairs p ON p.region_id = t.region_id GROUP BY t.region_id""")
 
 # Nearest other current place of every place, by brute force over all pairs.
 NEAREST_OTHER_PLACE_DUCKDB_SQL, NEAREST_HOSPITAL_DUCKDB_SQL = _nearest_sql()
+
+
+def _boundary_measure_sql() -> dict:
+    from mapweave.plans import spatial_sql as S
+    parts = "CASE WHEN boundary IS NULL THEN NULL ELSE " + S.WKT_PARTS.replace("{w}", "boundary") + " END"
+    cx, cy = S.centroid_xy("parts")
+    verts = "flatten(flatten(parts))"
+    out = {}
+    out["centroid"] = f"""WITH b AS (SELECT region_id, {parts} AS parts FROM boundaries)
+SELECT region_id, {cx} AS longitude, {cy} AS latitude FROM b"""
+    lo_x, hi_x = f"list_min(list_transform({verts}, lambda v: v[1]))", f"list_max(list_transform({verts}, lambda v: v[1]))"
+    lo_y, hi_y = f"list_min(list_transform({verts}, lambda v: v[2]))", f"list_max(list_transform({verts}, lambda v: v[2]))"
+    out["envelope"] = f"""WITH b AS (SELECT region_id, name, {parts} AS parts FROM boundaries),
+  e AS (SELECT region_id, name, {lo_x} AS xmin, {lo_y} AS ymin, {hi_x} AS xmax, {hi_y} AS ymax FROM b)
+SELECT region_id, name, xmin, ymin, xmax, ymax,
+       CASE WHEN xmin IS NULL THEN NULL ELSE 'POLYGON((' || xmin || ' ' || ymin || ', ' || xmax || ' ' || ymin || ', '
+            || xmax || ' ' || ymax || ', ' || xmin || ' ' || ymax || ', ' || xmin || ' ' || ymin || '))' END AS envelope
+FROM e"""
+    ring_area = "abs(list_sum(list_transform(range(1, len(r)), lambda i: r[i][1] * r[i + 1][2] - r[i + 1][1] * r[i][2])) / 2)"
+    part_area = (f"list_transform([q[1]], lambda r: {ring_area})[1] - "
+                 f"coalesce(list_sum(list_transform(q[2:], lambda r: {ring_area})), 0)")
+    seg = "sqrt(pow(r[i + 1][1] - r[i][1], 2) + pow(r[i + 1][2] - r[i][2], 2))"
+    line = ("list_transform([list_transform(string_split(regexp_replace(regexp_replace(trim(geometry), "
+            "'^[A-Za-z]+\\s*\\(\\s*', ''), '\\s*\\)\\s*$', ''), ','), lambda v: [CAST(string_split(trim(v), ' ')[1] AS DOUBLE), "
+            "CAST(string_split(trim(v), ' ')[2] AS DOUBLE)])], lambda r: list_sum(list_transform(range(1, len(r)), "
+            f"lambda i: {seg})))[1]")
+    out["measures"] = f"""SELECT 'region' AS kind, CAST(region_id AS BIGINT) AS id,
+       list_sum(list_transform({parts}, lambda q: {part_area})) AS measure FROM boundaries
+UNION ALL SELECT 'edge', edge_id, {line} FROM roads
+UNION ALL SELECT 'trip', trip_id, sqrt(pow(destination_longitude - origin_longitude, 2)
+       + pow(destination_latitude - origin_latitude, 2)) FROM trips"""
+    return out
+
+
+_MEASURES = _boundary_measure_sql()
+# Planar centroid of every boundary (area-weighted, holes subtracted).
+BOUNDARY_CENTROID_DUCKDB_SQL = _MEASURES["centroid"]
+# Per-feature bounding boxes and their polygons.
+FEATURE_ENVELOPE_DUCKDB_SQL = _MEASURES["envelope"]
+# Planar area of boundaries, length of road edges and origin-destination distance of trips.
+PLANAR_MEASURES_DUCKDB_SQL = _MEASURES["measures"]

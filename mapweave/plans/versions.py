@@ -338,3 +338,28 @@ def objects_without_restore_point(spark: SparkSession, base: str,
     log = clean_log(read_table(spark, base, "object_changes"))
     before = log.where(F.col("created_at") <= F.lit(as_of).cast("timestamp")).select("object_id")
     return log.select("object_id").distinct().join(before, "object_id", "left_anti")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names), used as tests.
+
+_HEADS_SQL = """WITH log AS (SELECT * FROM object_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY created_at) = 1),
+  h AS (SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY version DESC, change_id DESC) = 1)"""
+
+REVIEW_BATCH_APPEND_DUCKDB_SQL = _HEADS_SQL + """,
+  c1 AS (SELECT object_id, CAST(version + 1 AS INTEGER) AS version,
+                '[{"op": "add", "path": "/tags/0", "value": "reviewed"}]' AS change, coalesce(hash, '') AS parent_hash FROM h),
+  c1h AS (SELECT *, md5(change || parent_hash) AS hash FROM c1),
+  c2 AS (SELECT object_id, CAST(version + 1 AS INTEGER) AS version,
+                '[{"op": "replace", "path": "/name", "value": "Final"}]' AS change, hash AS parent_hash FROM c1h)
+SELECT object_id, version, change, hash, parent_hash FROM c1h
+UNION ALL SELECT object_id, version, change, md5(change || parent_hash), parent_hash FROM c2
+"""
+
+RESTORE_POINTS_DUCKDB_SQL = _HEADS_SQL + """,
+  t AS (SELECT * FROM log WHERE created_at <= TIMESTAMPTZ '2025-02-15 00:00:00+00'
+        QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY created_at DESC, version DESC) = 1)
+SELECT t.object_id, t.version AS head_version, t.hash AS head_hash, CAST(h.version + 1 AS INTEGER) AS log_version,
+       t.hash AS log_hash, t.parent_hash AS log_parent_hash, t.change, TIMESTAMPTZ '2025-04-01 00:00:00+00' AS created_at
+FROM t JOIN h ON h.object_id = t.object_id
+"""
