@@ -11,8 +11,8 @@ and only then evaluate the exact predicate.
   de-duplication), so no ``distinct`` is needed.
 * The polygon side is broadcast only when its exploded size, measured by one
   aggregate over that side, is below ``mapweave.broadcast.maxBytes``;
-  otherwise both sides shuffle on the cell and adaptive execution splits
-  skewed (dense-city) cells.
+  otherwise both sides shuffle on (cell, salt), with hot (dense-city) cells
+  split over several salts.
 """
 
 from __future__ import annotations
@@ -25,13 +25,44 @@ from pyspark.sql import functions as F
 from mapweave.functions import geometry as G
 
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# Rows per join task before a grid cell counts as hot and is split by salting.
+DEFAULT_HOT_CELL_ROWS = 2_000_000
 _CX, _CY = "__mw_cx", "__mw_cy"
+_SALT = "__mw_salt"
 
 
 def broadcast_limit(spark) -> int:
     return int(spark.conf.get("mapweave.broadcast.maxBytes", str(DEFAULT_BROADCAST_BYTES)))
 
 
+def hot_cell_rows(spark) -> int:
+    return int(spark.conf.get("mapweave.hotCell.rows", str(DEFAULT_HOT_CELL_ROWS)))
+
+
+def salted_cell_join(big: DataFrame, small: DataFrame) -> DataFrame:
+    """Equi-join on the grid cell that splits hot cells of ``big`` across salt values.
+
+    One partial aggregate counts ``big`` per cell; a cell holding more than
+    ``mapweave.hotCell.rows`` rows gets ceil(count / limit) salts.  Rows of
+    ``big`` take a hash-chosen salt, and ``small`` rows of a hot cell are
+    repeated once per salt, so every pair still meets exactly once while no
+    task receives a whole hot cell.  The table of hot cells has at most
+    rows / limit entries, which bounds its broadcast.
+    """
+    limit = hot_cell_rows(big.sparkSession)
+    hot = (big.groupBy(_CX, _CY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > limit)
+           .select(_CX, _CY, F.ceil(F.col("__n") / limit).cast("int").alias("__salts")))
+    hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    b = (big.join(hot, [_CX, _CY], "left")
+         .withColumn(_SALT, F.when(F.col("__salts").isNull(), F.lit(0))
+                     .otherwise(F.pmod(row_hash, F.col("__salts"))).cast("int")).drop("__salts"))
+    s_ = (small.join(hot, [_CX, _CY], "left")
+          .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
+          .drop("__salts"))
+    return b.join(s_, [_CX, _CY, _SALT], "inner").drop(_SALT)
+
+
 def layer_stats(df: DataFrame, geom: str) -> dict:
     """Row count, vertex count and median box extent of one layer (one small job)."""
     g = F.col(geom)
@@ -84,8 +115,9 @@ def point_polygon_join(points: DataFrame, px: str, py: str,
            .withColumn(_CX, F.floor(F.col(px) / cell).cast("long"))
            .withColumn(_CY, F.floor(F.col(py) / cell).cast("long")))
     if _estimated_bytes(stats, cell) <= broadcast_limit(points.sparkSession):
-        poly_cells = F.broadcast(poly_cells)
-    joined = pts.join(poly_cells, [_CX, _CY], "inner")
+        joined = pts.join(F.broadcast(poly_cells), [_CX, _CY], "inner")
+    else:
+        joined = salted_cell_join(pts, poly_cells)
     g, x, y = F.col(geom), F.col(px), F.col(py)
     test = G.covers_point(g, x, y) if predicate == "covers" else G.interior_contains_point(g, x, y)
     return joined.where(test).drop(_CX, _CY)
@@ -107,7 +139,9 @@ def box_pairs(left: DataFrame, lgeom: str, right: DataFrame, rgeom: str,
     lc = _explode_cells(left, lgeom, cell)
     rc = _explode_cells(right, rgeom, cell)
     if _estimated_bytes(stats, cell) <= broadcast_limit(left.sparkSession):
-        rc = F.broadcast(rc)
+        joined = lc.join(F.broadcast(rc), [_CX, _CY], "inner")
+    else:
+        joined = salted_cell_join(lc, rc)
     a, b = F.col(lgeom), F.col(rgeom)
     if touching:
         meet = (a["xmin"] <= b["xmax"]) & (b["xmin"] <= a["xmax"]) & \
@@ -119,7 +153,7 @@ def box_pairs(left: DataFrame, lgeom: str, right: DataFrame, rgeom: str,
     refy = F.greatest(a["ymin"], b["ymin"])
     own = (F.floor(refx / cell).cast("long") == F.col(_CX)) & \
           (F.floor(refy / cell).cast("long") == F.col(_CY))
-    return lc.join(rc, [_CX, _CY], "inner").where(meet & own).drop(_CX, _CY)
+    return joined.where(meet & own).drop(_CX, _CY)
 
 
 def suffixed(df: DataFrame, cols: list[str], suffix: str) -> list[Column]:

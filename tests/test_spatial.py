@@ -74,3 +74,29 @@ def test_nearest_other_equals_brute_force(spark):
         got_id, got_d = res[pid]
         assert got_d == pytest.approx(best[0], abs=1e-6)
         assert got_id == best[1]
+
+
+def test_salted_shuffle_join_equals_broadcast(spark):
+    polys = _squares(40)
+    pts = _points(300)
+    pdf = spark.createDataFrame([(i, w) for i, w, *_ in polys], ["pid", "w"]).withColumn(
+        "g", G.from_wkt(F.col("w")))
+    qdf = spark.createDataFrame(pts, ["qid", "x", "y"])
+    want = {(r["qid"], r["pid"]) for r in
+            spatial.point_polygon_join(qdf, "x", "y", pdf, "g", cell=1.0).select("qid", "pid").collect()}
+    spark.conf.set("mapweave.broadcast.maxBytes", "0")
+    spark.conf.set("mapweave.hotCell.rows", "3")
+    try:
+        got = {(r["qid"], r["pid"]) for r in
+               spatial.point_polygon_join(qdf, "x", "y", pdf, "g", cell=1.0).select("qid", "pid").collect()}
+        pairs = spatial.box_pairs(pdf.select(F.col("pid").alias("a"), F.col("g").alias("ga")), "ga",
+                                  pdf.select(F.col("pid").alias("b"), F.col("g").alias("gb")), "gb", cell=0.7)
+        rows = [(r["a"], r["b"]) for r in pairs.select("a", "b").collect()]
+    finally:
+        spark.conf.unset("mapweave.broadcast.maxBytes")
+        spark.conf.unset("mapweave.hotCell.rows")
+    assert got == want
+    assert len(rows) == len(set(rows))
+    want_pairs = {(i, j) for i, _, x0, y0, w0, h0 in polys for j, _, x1, y1, w1, h1 in polys
+                  if x0 <= x1 + w1 and x1 <= x0 + w0 and y0 <= y1 + h1 and y1 <= y0 + h0}
+    assert set(rows) == want_pairs
