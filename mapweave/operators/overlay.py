@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mapweave.functions import geometry as G
 from mapweave.functions import planar as P
+from mapweave.operators.ids import materialize
 from mapweave.operators.spatial import box_pairs
 
 RESULT_T = T.StructType([T.StructField("kind", T.StringType()),
@@ -165,8 +166,24 @@ def _tol(x: Column) -> Column:
 PREDICATES = ("intersects", "contains", "within", "touches", "crosses", "overlaps")
 
 
+def _box_within(a: Column, b: Column) -> Column:
+    return (a["xmin"] >= b["xmin"]) & (a["xmax"] <= b["xmax"]) & (a["ymin"] >= b["ymin"]) & (a["ymax"] <= b["ymax"])
+
+
+def _box_overlap_area(a: Column, b: Column) -> Column:
+    w = F.least(a["xmax"], b["xmax"]) - F.greatest(a["xmin"], b["xmin"])
+    h = F.least(a["ymax"], b["ymax"]) - F.greatest(a["ymin"], b["ymin"])
+    return F.greatest(w, F.lit(0.0)) * F.greatest(h, F.lit(0.0))
+
+
 def predicate_join(base: DataFrame, bgeom: str, other: DataFrame, ogeom: str, predicate: str) -> DataFrame:
-    """Pairs of rows whose geometries satisfy ``predicate(base, other)``, planar in degrees."""
+    """Pairs of rows whose geometries satisfy ``predicate(base, other)``, planar in degrees.
+
+    Candidate pairs come from the box cell join and the exact ``intersects``
+    expression.  Pairs the boxes already decide (a zero-area box overlap
+    means no shared interior; containment needs the boxes nested) skip the
+    clipping UDF; only the rest are clipped, in Arrow batches.
+    """
     if predicate not in PREDICATES:
         raise ValueError(f"unknown predicate: {predicate}")
     pairs = box_pairs(base, bgeom, other, ogeom)
@@ -174,7 +191,19 @@ def predicate_join(base: DataFrame, bgeom: str, other: DataFrame, ogeom: str, pr
     hit = pairs.where(G.intersects(a, b))
     if predicate == "intersects":
         return hit
-    rel = hit.withColumn("__rel", relation(a, b))
+    flat = _box_overlap_area(a, b) <= 0
+    if predicate == "touches":
+        decided, undecided = flat, ~flat
+    elif predicate == "contains":
+        decided, undecided = None, ~flat & _box_within(b, a)
+    elif predicate == "within":
+        decided, undecided = None, ~flat & _box_within(a, b)
+    elif predicate == "overlaps":
+        decided, undecided = None, ~flat
+    else:
+        decided, undecided = None, F.lit(True)
+    hit = materialize(hit.withColumn("__undecided", F.coalesce(undecided, F.lit(True))))
+    rel = hit.where(F.col("__undecided")).withColumn("__rel", relation(a, b))
     inter, aa, ab = F.col("__rel.inter"), F.col("__rel.area_a"), F.col("__rel.area_b")
     if predicate == "crosses":
         cond = F.col("__rel.inside") & F.col("__rel.outside")
@@ -186,4 +215,8 @@ def predicate_join(base: DataFrame, bgeom: str, other: DataFrame, ogeom: str, pr
         cond = (inter > _tol(aa)) & ((aa - inter) <= _tol(aa))
     else:
         cond = (inter > _tol(F.greatest(aa, ab))) & ((aa - inter) > _tol(aa)) & ((ab - inter) > _tol(ab))
-    return rel.where(F.coalesce(cond, F.lit(False))).drop("__rel")
+    clipped = rel.where(F.coalesce(cond, F.lit(False))).drop("__rel", "__undecided")
+    if decided is None:
+        return clipped
+    by_box = hit.where(~F.col("__undecided") & decided).drop("__undecided")
+    return by_box.unionByName(clipped)
