@@ -573,3 +573,18 @@ BOUNDARY_CENTROID_DUCKDB_SQL = _MEASURES["centroid"]
 FEATURE_ENVELOPE_DUCKDB_SQL = _MEASURES["envelope"]
 # Planar area of boundaries, length of road edges and origin-destination distance of trips.
 PLANAR_MEASURES_DUCKDB_SQL = _MEASURES["measures"]
+
+
+def district_road_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Road edges meeting each district: edge count, their total length in km, and toll plazas among them."""
+    from mapweave.operators.joins import spatial_aggregate
+    districts = regions(read_table(spark, base, "boundaries"), "DISTRICT").select("region_id", "name", "geometry")
+    roads = (read_table(spark, base, "roads")
+             .select("edge_id", (F.col("length_m") / 1000.0).alias("length_km"),
+                     F.col("toll_booth").isNotNull().cast("int").alias("tolled"),
+                     G.from_wkt(F.col("geometry")).alias("geometry")))
+    out = spatial_aggregate(districts, roads, "intersects", [
+        {"function": "count", "alias": "edges"}, {"function": "sum", "attribute": "length_km", "alias": "length_km"},
+        {"function": "sum", "attribute": "tolled", "alias": "toll_plazas"}])
+    return out.select("region_id", "name", F.col("edges").cast("long"), "length_km",
+                      F.coalesce(F.col("toll_plazas"), F.lit(0)).cast("long").alias("toll_plazas"))

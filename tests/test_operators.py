@@ -122,3 +122,20 @@ def test_buffers_of_each_kind(spark):
     assert P.position((77.01, 28.01), parts) == 1
     assert P.position((77.01 + 90 / 98200.0, 28.005), parts) == 1
     assert P.position((77.01 + 120 / 98200.0, 28.005), parts) == -1
+
+
+def test_district_road_edges_counts_intersecting_edges(spark):
+    from mapweave.plans import regions
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = {r["region_id"]: r for r in regions.district_road_edges(spark, base).collect()}
+    b = spark.read.parquet(os.path.join(base, "boundaries.parquet")).where("level = 'DISTRICT' AND boundary IS NOT NULL") \
+        .select("region_id", G.from_wkt(F.col("boundary")).alias("g"))
+    r = spark.read.parquet(os.path.join(base, "roads.parquet")).select(
+        "edge_id", "length_m", G.from_wkt(F.col("geometry")).alias("h"))
+    # Brute force: every district against every edge.
+    brute = (b.crossJoin(r).where(G.intersects(F.col("g"), F.col("h")))
+             .groupBy("region_id").agg(F.count(F.lit(1)).alias("n"), F.sum("length_m").alias("m")).collect())
+    for row in brute:
+        assert out[row["region_id"]]["edges"] == row["n"]
+        assert out[row["region_id"]]["length_km"] == pytest.approx(row["m"] / 1000.0)
+    assert sum(v["edges"] for v in out.values()) == sum(row["n"] for row in brute)
