@@ -114,6 +114,50 @@ mw_geometry(from_json(j, 'type STRING').type,
 }
 
 
+def _ring_position(ring: str, px: str = "px", py: str = "py") -> str:
+    """SQL for a point's position against one closed ring: 1 inside, 0 on an edge, -1 outside.
+
+    Written out per call site: a SQL function cannot take a lambda variable as an argument.
+    """
+    r = ring
+    j = f"(i + 1) % size({r})"
+    on_edge = (f"abs(({r}[{j}].x - {r}[i].x) * ({py} - {r}[i].y) - ({r}[{j}].y - {r}[i].y) * ({px} - {r}[i].x)) "
+               f"<= 1e-12 * greatest(abs({r}[{j}].x - {r}[i].x), abs({r}[{j}].y - {r}[i].y), 1e-300) "
+               f"AND {px} BETWEEN least({r}[i].x, {r}[{j}].x) - 1e-12 AND greatest({r}[i].x, {r}[{j}].x) + 1e-12 "
+               f"AND {py} BETWEEN least({r}[i].y, {r}[{j}].y) - 1e-12 AND greatest({r}[i].y, {r}[{j}].y) + 1e-12")
+    crosses = (f"CASE WHEN (({r}[i].y > {py}) <> ({r}[{j}].y > {py})) AND ({px} < ({r}[{j}].x - {r}[i].x) * "
+               f"({py} - {r}[i].y) / ({r}[{j}].y - {r}[i].y) + {r}[i].x) THEN 1 ELSE 0 END")
+    return (f"(CASE WHEN exists(sequence(0, size({r}) - 1), i -> {on_edge}) THEN 0 "
+            f"WHEN aggregate(sequence(0, size({r}) - 1), 0, (acc, i) -> acc + {crosses}) % 2 = 1 THEN 1 ELSE -1 END)")
+
+
+_SHELL = _ring_position("q[0]")
+_HOLE = _ring_position("h")
+
+# Point position against polygons (1 inside, 0 on the boundary, -1 outside) and the predicates on it.
+FUNCTIONS.update({
+    "mw_point_position": (f"g {_G}, px DOUBLE, py DOUBLE", "INT", f"""
+CASE WHEN g IS NULL OR g.kind NOT IN ('Polygon', 'MultiPolygon') THEN -1
+     WHEN px < g.xmin OR px > g.xmax OR py < g.ymin OR py > g.ymax THEN -1
+     WHEN exists(g.parts, q -> {_SHELL} = 1
+                 AND NOT exists(slice(q, 2, size(q)), h -> {_HOLE} >= 0)) THEN 1
+     WHEN exists(g.parts, q -> {_SHELL} >= 0
+                 AND NOT exists(slice(q, 2, size(q)), h -> {_HOLE} = 1)) THEN 0
+     ELSE -1 END"""),
+    "ST_Intersects": (f"a {_G}, b {_G}", "BOOLEAN", """
+CASE WHEN a IS NULL OR b IS NULL THEN NULL
+     WHEN b.kind = 'Point' THEN mw_point_position(a, b.xmin, b.ymin) >= 0
+     WHEN a.kind = 'Point' THEN mw_point_position(b, a.xmin, a.ymin) >= 0
+     ELSE raise_error('ST_Intersects in SQL takes a point and a polygon; join layers with spatial_join') END"""),
+    "ST_Within": (f"a {_G}, b {_G}", "BOOLEAN", """
+CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN a.kind = 'Point' THEN mw_point_position(b, a.xmin, a.ymin) = 1
+     ELSE raise_error('ST_Within in SQL takes a point and a polygon; join layers with spatial_join') END"""),
+    "ST_Contains": (f"a {_G}, b {_G}", "BOOLEAN", """
+CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN b.kind = 'Point' THEN mw_point_position(a, b.xmin, b.ymin) = 1
+     ELSE raise_error('ST_Contains in SQL takes a polygon and a point; join layers with spatial_join') END"""),
+})
+
+
 def register_geometry_functions(spark: SparkSession) -> None:
     """Create (or replace) the ST_* SQL functions in the session."""
     for name, (params, returns, body) in FUNCTIONS.items():
@@ -165,6 +209,30 @@ FROM $t0
 """
 
 
+# Places intersecting and strictly within each state, in SQL.  The join is an
+# equi-join on one-degree grid cells (states explode into the cells their
+# boxes cover, places fall into one), so no pair outside a shared cell is formed.
+STATE_RELATIONS_SQL = """
+WITH s AS (SELECT region_id, ST_GeomFromText(boundary) AS g FROM $t0 WHERE level = 'STATE'),
+cells AS (SELECT region_id, g, cx, cy FROM s
+          LATERAL VIEW explode(sequence(CAST(floor(g.xmin) AS BIGINT), CAST(floor(g.xmax) AS BIGINT))) xs AS cx
+          LATERAL VIEW explode(sequence(CAST(floor(g.ymin) AS BIGINT), CAST(floor(g.ymax) AS BIGINT))) ys AS cy),
+p AS (SELECT ST_MakePoint(longitude, latitude) AS pt,
+             CAST(floor(longitude) AS BIGINT) AS cx, CAST(floor(latitude) AS BIGINT) AS cy FROM $t1),
+m AS (SELECT c.region_id, ST_Intersects(c.g, p.pt) AS hit, ST_Within(p.pt, c.g) AS inside
+      FROM cells c JOIN p ON c.cx = p.cx AND c.cy = p.cy)
+SELECT s.region_id, count_if(m.hit) AS n_intersects, count_if(m.inside) AS n_within
+FROM s LEFT JOIN m ON m.region_id = s.region_id
+GROUP BY s.region_id
+"""
+
+
+def sql_geo_relate(spark: SparkSession, base: str) -> DataFrame:
+    from mapweave.plans.places import load_current_places
+    return geometry_sql(spark, STATE_RELATIONS_SQL, [read_table(spark, base, "boundaries"),
+                                                     load_current_places(spark, base)])
+
+
 def sql_geo_construct(spark: SparkSession, base: str) -> DataFrame:
     return geometry_sql(spark, TRIP_GEOMETRY_SQL, [read_table(spark, base, "trips")])
 
