@@ -14,9 +14,35 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import pandas as pd
+from pyspark.sql import types as T
+
 from mapweave.functions import geometry as G
 from mapweave.operators.ids import dense_ids
 
+_CELLS_T = T.ArrayType(T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.LongType())]))
+
+
+@F.pandas_udf(_CELLS_T)
+def _cells_udf(parts: pd.Series, i0: pd.Series, i1: pd.Series, j0: pd.Series, j1: pd.Series,
+               ox: pd.Series, w: pd.Series, oy: pd.Series, h: pd.Series) -> pd.Series:
+    from mapweave.functions.raster import cells_met
+    out = []
+    for ps, a, b, c, d, x0, ww, y0, hh in zip(parts, i0, i1, j0, j1, ox, w, oy, h):
+        rings = [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in (ps if ps is not None else [])]
+        out.append([{"i": i, "j": j} for i, j in cells_met(rings, int(a), int(b), int(c), int(d),
+                                                           float(x0), float(ww), float(y0), float(hh))])
+    return pd.Series(out)
+
+
+def cells_meeting(area: DataFrame, geom: str, i0: Column, i1: Column, j0: Column, j1: Column,
+                  ox: float, w: float, oy: float, h: float) -> DataFrame:
+    """(i, j) of the grid cells each area polygon meets, one row per polygon and cell."""
+    g = F.col(geom)
+    cells = _cells_udf(g["parts"], i0, i1, j0, j1, F.lit(ox), F.lit(w), F.lit(oy), F.lit(h))
+    return (area.where(g.isNotNull() & g["xmin"].isNotNull() & g["kind"].isin("Polygon", "MultiPolygon"))
+            .select(F.explode(cells).alias("c")).select("c.i", "c.j"))
+
 KM_PER_DEGREE = 111.0
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
@@ -59,17 +85,21 @@ def grid_square(area: DataFrame, cell_km: float = 5.0, inner: bool = False,
     def index(v, lo, size, n):
         return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(size)), F.lit(0)), F.lit(n - 1))
 
-    cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"))
-            .withColumn("i", F.explode(F.sequence(index(F.col("g.xmin"), xmin, w, nx) - 1,
-                                                  index(F.col("g.xmax"), xmin, w, nx) + 1)))
-            .withColumn("j", F.explode(F.sequence(index(F.col("g.ymin"), ymin, h, ny) - 1,
-                                                  index(F.col("g.ymax"), ymin, h, ny) + 1)))
-            .where((F.col("i") >= 0) & (F.col("i") < nx) & (F.col("j") >= 0) & (F.col("j") < ny)))
     cell = G.box(F.lit(xmin) + F.col("i") * w, F.lit(ymin) + F.col("j") * h,
                  F.lit(xmin) + (F.col("i") + 1) * w, F.lit(ymin) + (F.col("j") + 1) * h)
-    cand = cand.withColumn("cell", cell)
-    test = _inside(F.col("cell"), F.col("g")) if inner else G.intersects(F.col("cell"), F.col("g"))
-    kept = cand.where(test).select("i", "j", "cell").dropDuplicates(["i", "j"])
+    lo_i = F.greatest(index(g["xmin"], xmin, w, nx) - 1, F.lit(0))
+    hi_i = F.least(index(g["xmax"], xmin, w, nx) + 1, F.lit(nx - 1))
+    lo_j = F.greatest(index(g["ymin"], ymin, h, ny) - 1, F.lit(0))
+    hi_j = F.least(index(g["ymax"], ymin, h, ny) + 1, F.lit(ny - 1))
+    if inner:
+        cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"))
+                .withColumn("i", F.explode(F.sequence(lo_i, hi_i))).withColumn("j", F.explode(F.sequence(lo_j, hi_j)))
+                .withColumn("cell", cell))
+        kept = cand.where(_inside(F.col("cell"), F.col("g"))).select("i", "j", "cell").dropDuplicates(["i", "j"])
+    else:
+        kept = (cells_meeting(area, geom, lo_i.cast("long"), hi_i.cast("long"), lo_j.cast("long"), hi_j.cast("long"),
+                              xmin, w, ymin, h)
+                .dropDuplicates(["i", "j"]).withColumn("cell", cell))
     return _require_rows(_cell_output(kept, [F.col("i"), F.col("j")]), "grid_square")
 
 
@@ -115,15 +145,22 @@ def grid_geohash(area: DataFrame, precision: int = 8, inner: bool = False,
         return F.sequence((F.ceil((lo - origin) / size) - 1).cast("long"),
                           F.floor((hi - origin) / size).cast("long"))
 
-    cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"))
-            .withColumn("i", F.explode(idx_range(F.col("g.xmin"), F.col("g.xmax"), -180.0, w)))
-            .withColumn("j", F.explode(idx_range(F.col("g.ymin"), F.col("g.ymax"), -90.0, h))))
     cell = G.box(F.lit(-180.0) + F.col("i") * w, F.lit(-90.0) + F.col("j") * h,
                  F.lit(-180.0) + (F.col("i") + 1) * w, F.lit(-90.0) + (F.col("j") + 1) * h)
-    cand = cand.withColumn("cell", cell)
-    test = _inside(F.col("cell"), F.col("g")) if inner else G.intersects(F.col("cell"), F.col("g"))
-    kept = (cand.where(test).select("i", "j", "cell").dropDuplicates(["i", "j"])
-            .withColumn("geohash", geohash_text(F.col("i"), F.col("j"), precision)))
+    lo_i = (F.ceil((g["xmin"] + 180.0) / w) - 1).cast("long")
+    hi_i = F.floor((g["xmax"] + 180.0) / w).cast("long")
+    lo_j = (F.ceil((g["ymin"] + 90.0) / h) - 1).cast("long")
+    hi_j = F.floor((g["ymax"] + 90.0) / h).cast("long")
+    if inner:
+        cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"))
+                .withColumn("i", F.explode(idx_range(F.col("g.xmin"), F.col("g.xmax"), -180.0, w)))
+                .withColumn("j", F.explode(idx_range(F.col("g.ymin"), F.col("g.ymax"), -90.0, h)))
+                .withColumn("cell", cell))
+        kept = cand.where(_inside(F.col("cell"), F.col("g"))).select("i", "j", "cell").dropDuplicates(["i", "j"])
+    else:
+        kept = cells_meeting(area, geom, lo_i, hi_i, lo_j, hi_j, -180.0, w, -90.0, h) \
+            .dropDuplicates(["i", "j"]).withColumn("cell", cell)
+    kept = kept.withColumn("geohash", geohash_text(F.col("i"), F.col("j"), precision))
     out = _cell_output(kept, [F.col("geohash")], ["geohash"])
     return _require_rows(out.select("grid_id", "geohash", "longitude", "latitude", "_gid", "geometry"),
                          "grid_geohash")

@@ -100,3 +100,23 @@ def test_salted_shuffle_join_equals_broadcast(spark):
     want_pairs = {(i, j) for i, _, x0, y0, w0, h0 in polys for j, _, x1, y1, w1, h1 in polys
                   if x0 <= x1 + w1 and x1 <= x0 + w0 and y0 <= y1 + h1 and y1 <= y0 + h0}
     assert set(rows) == want_pairs
+
+
+def test_cell_rasteriser_equals_general_predicate(spark):
+    from mapweave.functions.raster import cells_met
+    polys = ["POLYGON((0 0, 4 0, 4 4, 0 4, 0 0),(1 1, 3 1, 3 3, 1 3, 1 1))",
+             "POLYGON((0.5 0.5, 6 0, 3 5, 0.5 0.5))",
+             "MULTIPOLYGON(((0 0,1 0,1 1,0 0)),((3 3,4 3,4 4,3 3)))"]
+    ox, w, oy, h = -0.25, 0.5, -0.5, 0.5   # grid lines fall on polygon edges and vertices
+    rows = []
+    for k, wkt in enumerate(polys):
+        g = spark.createDataFrame([(wkt,)], "w string").select(G.from_wkt(F.col("w")).alias("g")).first()["g"]
+        parts = [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in g["parts"]]
+        fast = set(cells_met(parts, -2, 14, -2, 12, ox, w, oy, h))
+        cells = [(i, j) for i in range(-2, 15) for j in range(-2, 13)]
+        df = spark.createDataFrame([(i, j, wkt) for i, j in cells], "i long, j long, w string")
+        box = G.box(F.lit(ox) + F.col("i") * w, F.lit(oy) + F.col("j") * h,
+                    F.lit(ox) + (F.col("i") + 1) * w, F.lit(oy) + (F.col("j") + 1) * h)
+        slow = {(r["i"], r["j"]) for r in df.where(G.intersects(box, G.from_wkt(F.col("w")))).collect()}
+        rows.append((k, fast == slow))
+        assert fast == slow, k
