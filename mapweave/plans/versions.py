@@ -258,9 +258,10 @@ def slug_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def slug_conflicts(spark: SparkSession, base: str) -> DataFrame:
-    """Slugs held by the current documents of more than one object."""
+    """Meta slugs set in the current documents of more than one object."""
     t = replayed(read_table(spark, base, "object_changes"))
-    cur = t.select("object_id", F.element_at("r.slugs", -1).alias("slug")).where(F.col("slug").isNotNull())
+    cur = t.select("object_id", F.get_json_object("r.snapshot", "$.meta.slug").alias("slug")) \
+        .where(F.col("slug").isNotNull())
     return (cur.groupBy("slug").agg(F.array_sort(F.collect_set("object_id")).alias("object_ids"))
             .where(F.size("object_ids") > 1))
 
