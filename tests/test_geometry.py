@@ -147,3 +147,51 @@ def test_road_corridor_tolerance():
         gc = densify(line[0], line[1], 1000.0)
         base_lat = min(gc, key=lambda q: abs(q[0] - mid[0]))[1]
         assert P.position((mid[0], base_lat + (lat - 12.0)), poly) == 1
+
+
+def _random_polygons(rnd, n):
+    from mapweave.functions import planar as P
+    out = []
+    for _ in range(n):
+        pts = [(rnd.randint(0, 16) / 2, rnd.randint(0, 16) / 2) for _ in range(rnd.randint(3, 9))]
+        hull = P.convex_hull(pts)
+        if len(hull) < 3:
+            continue
+        cx = sum(x for x, _ in hull) / len(hull)
+        cy = sum(y for _, y in hull) / len(hull)
+        hole = [(cx - 0.25, cy - 0.25), (cx + 0.25, cy - 0.25), (cx + 0.25, cy + 0.25), (cx - 0.25, cy + 0.25)]
+        rings = [hull + hull[:1]]
+        if rnd.random() < 0.5 and all(P.position(p, [[hull + hull[:1]]]) == 1 for p in hole):
+            rings.append(hole + hole[:1])
+        out.append(rings)
+    return out
+
+
+def _wkt(rings):
+    return "POLYGON(" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in r) + ")" for r in rings) + ")"
+
+
+def test_point_position_agrees_with_planar_helper(spark):
+    import random
+    from mapweave.functions import planar as P
+    rnd = random.Random(31)
+    polys = _random_polygons(rnd, 25)
+    # Quarter-unit points hit vertices and edges of the half-unit polygons.
+    pts = [(rnd.randint(0, 32) / 4, rnd.randint(0, 32) / 4) for _ in range(60)]
+    rows = [(k, _wkt(r), x, y) for k, r in enumerate(polys) for x, y in pts]
+    df = spark.createDataFrame(rows, "k int, w string, x double, y double")
+    got = df.select("k", "x", "y", G.point_position(F.col("x"), F.col("y"), G.from_wkt(F.col("w"))).alias("p")).collect()
+    for r in got:
+        assert r["p"] == P.position((r["x"], r["y"]), [polys[r["k"]]]), (r["k"], r["x"], r["y"])
+
+
+def test_wkt_round_trip_on_random_multipolygons(spark):
+    import random
+    rnd = random.Random(37)
+    polys = _random_polygons(rnd, 20)
+    texts = ["MULTIPOLYGON(" + ", ".join("(" + _wkt(p)[len("POLYGON("):-1] + ")" for p in polys[i:i + 3]) + ")"
+             for i in range(0, len(polys) - 3, 3)]
+    df = spark.createDataFrame([(t,) for t in texts], "w string").withColumn("g", G.from_wkt(F.col("w")))
+    back = df.withColumn("g2", G.from_wkt(G.to_wkt(F.col("g")))).collect()
+    for r in back:
+        assert r["g"] is not None and r["g"] == r["g2"]
