@@ -219,3 +219,17 @@ def test_connected_components_on_a_long_chain(spark):
     assert all(out[i] == 0 for i in range(200))
     assert out[500] == out[501] == out[502] == 500
     assert out[900] == 900
+
+
+@pytest.mark.parametrize("job", [
+    "regions.reverse_geocode_places", "regions.aggregate_places_per_region", "regions.pivot_places_per_region",
+    "regions.spatial_join_intersects", "regions.nearest_other_place", "overlays.spatial_join_touches",
+    "overlays.overlay_difference", "overlays.demographics_by_area", "usage.hourly_hits", "accounts.project_permissions",
+    "places.weighted_place_score", "grids.grid_square"])
+def test_plans_have_no_cartesian_product(spark, job):
+    import importlib
+    module, name = job.split(".")
+    fn = getattr(importlib.import_module(f"mapweave.plans.{module}"), name)
+    df = fn(spark, os.path.join(data_root(), "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
