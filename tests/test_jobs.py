@@ -233,3 +233,20 @@ def test_plans_have_no_cartesian_product(spark, job):
     df = fn(spark, os.path.join(data_root(), "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+    from mapweave.operators.layers import latest_by_key
+    t0 = dt.datetime(2025, 1, 1)
+    # One key holds a third of the rows, with a later observation among them.
+    rows = [("hot", t0 + dt.timedelta(minutes=i % 50), float(i % 50)) for i in range(3000)]
+    rows += [(f"k{i}", t0 + dt.timedelta(minutes=i % 7), float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "place_id string, updated_at timestamp, rating double").repartition(8)
+    out = latest_by_key(df, "place_id", "updated_at")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    aggregates = plan.count("SortAggregate") + plan.count("HashAggregate") + plan.count("ObjectHashAggregate")
+    assert aggregates >= 2 and "Exchange" in plan
+    got = {r["place_id"]: r for r in out.collect()}
+    assert got["hot"]["rating"] == 49.0 and got["hot"]["updated_at"] == t0 + dt.timedelta(minutes=49)
+    assert len(got) == 6001
