@@ -588,3 +588,27 @@ def district_road_edges(spark: SparkSession, base: str) -> DataFrame:
         {"function": "sum", "attribute": "tolled", "alias": "toll_plazas"}])
     return out.select("region_id", "name", F.col("edges").cast("long"), "length_km",
                       F.coalesce(F.col("toll_plazas"), F.lit(0)).cast("long").alias("toll_plazas"))
+
+
+def _outer_join_sql() -> tuple[str, str]:
+    from mapweave.plans import spatial_sql as S
+    ring = "'(' || array_to_string(list_transform(r, lambda v: CAST(v[1] AS VARCHAR) || ' ' || CAST(v[2] AS VARCHAR)), ', ') || ')'"
+    poly = "'(' || array_to_string(list_transform(q, lambda r: " + ring + "), ', ') || ')'"
+    wkt = ("CASE WHEN v.parts IS NULL THEN NULL WHEN starts_with(upper(trim(v.boundary)), 'MULTIPOLYGON') "
+           "THEN 'MULTIPOLYGON(' || array_to_string(list_transform(v.parts, lambda q: " + poly + "), ', ') || ')' "
+           "ELSE 'POLYGON' || list_transform([v.parts[1]], lambda q: " + poly + ")[1] END")
+    left = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("v", "level = 'VILLAGE'") + f""",
+  pairs AS (SELECT v.region_id, cp.place_id FROM v JOIN cp ON {_pairs_sql('v')})
+SELECT v.region_id AS region_id_b, v.name AS name_b, p.place_id AS place_id_j, {wkt} AS geometry
+FROM v LEFT JOIN pairs p ON p.region_id = v.region_id""")
+    right = ("WITH " + S.CURRENT_PLACES + ", " + S.regions_cte("v", "level = 'TOWN'") + f""",
+  pairs AS (SELECT v.region_id, cp.place_id, cp.longitude, cp.latitude FROM v JOIN cp ON {_pairs_sql('v')})
+SELECT v.region_id AS region_id_b, p.place_id AS place_id_j, p.longitude AS geometry_x, p.latitude AS geometry_y,
+       CASE WHEN p.place_id IS NULL THEN NULL
+            ELSE 'POINT(' || CAST(p.longitude AS VARCHAR) || ' ' || CAST(p.latitude AS VARCHAR) || ')' END AS geometry
+FROM v LEFT JOIN pairs p ON p.region_id = v.region_id""")
+    return left, right
+
+
+# Villages with the places they hold, villages without any kept; and every town with matched place points.
+VILLAGE_PLACES_LEFT_DUCKDB_SQL, TOWN_PLACES_RIGHT_DUCKDB_SQL = _outer_join_sql()
