@@ -1,10 +1,12 @@
 """Grid generators over an area given as a polygon layer.
 
 The area is the union of the layer's polygons, but no union is formed:
-every polygon is exploded into the grid cells its bounding box overlaps,
-each candidate cell is tested against that polygon, and the kept cells are
-de-duplicated.  Work is proportional to the covered cells, not to the
-bounding grid, and ids are dense ranks computed without a global window.
+each polygon yields the grid cells it meets, and the kept cells are
+de-duplicated.  Square and geohash cells come from one vectorised pass per
+polygon over the cells of its bounding box (``functions/raster.py``);
+hexagons and the ``inner`` variants test each candidate cell with column
+expressions.  Work is proportional to the covered cells, not to the bounding
+grid, and ids are dense ranks computed without a global window.
 """
 
 from __future__ import annotations
