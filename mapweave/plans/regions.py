@@ -250,7 +250,12 @@ def aggregate_places_per_region(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pivot_places_per_region(spark: SparkSession, base: str, split_by: str = "category") -> DataFrame:
-    """Place counts per district, one column per sorted category of the whole layer."""
+    """Place counts per district, one column per sorted category of the whole layer.
+
+    Categories may differ only in case. Spark writes such columns only if the session tells names
+    apart by case, so this turns that on.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
     b = read_table(spark, base, "boundaries")
     places = load_current_places(spark, base)
     # Pivot labels are the only values brought to the driver.
@@ -417,8 +422,10 @@ def address_components(df: DataFrame, response_col: str = "response") -> DataFra
     Each component counts for the first field its types match (postal code;
     locality, administrative levels 2, 1 and 3 when also political), and the
     last matching component over all results wins.  Other columns are kept.
+    Text that is not valid JSON to its end gives no fields.
     """
-    parsed = F.from_json(F.col(response_col), GEOCODER_RESPONSE_T)
+    valid = F.try_parse_json(F.col(response_col)).isNotNull()
+    parsed = F.when(valid, F.from_json(F.col(response_col), GEOCODER_RESPONSE_T))
     comps = F.flatten(F.transform(F.coalesce(parsed["results"], F.array()),
                                   lambda r: F.coalesce(r["address_components"], F.array())))
 
@@ -440,6 +447,12 @@ def address_components(df: DataFrame, response_col: str = "response") -> DataFra
                      last_of("tehsil", "long_name").alias("tehsil")).drop(response_col)
 
 
+def geocoded_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """The address fields of every stored geocoder response; copies of a response count once."""
+    stored = read_table(spark, base, "geocodes").select("geocode_id", "place_id", "response")
+    return address_components(stored.dropDuplicates(["geocode_id"]))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names), used as tests.
 

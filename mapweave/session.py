@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution (coalescing
-# small shuffles, splitting skewed join partitions) and Arrow for pandas UDFs.
+# small shuffles, splitting skewed join partitions), Arrow for pandas UDFs, and
+# removal of checkpoints that no DataFrame needs any more.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -37,21 +39,15 @@ def get_spark(app: str = "mapweave", master: str | None = None,
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints and intermediate tables, which every executor must reach.
 
-    ``fallback`` is used only when the session names none (local runs and
-    tests); on a cluster the setting must point at shared storage.
+    It is the one the session names in ``spark.checkpoint.dir``; without a name, a folder in the
+    warehouse is taken.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    if not target:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "checkpoint folder")
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir()
+    named = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "boundaries", "roads", "places", "trips", "uploads", "hits", "api_keys",
     "profiles", "account_events", "projects", "object_changes",
-    "container_logs",
+    "container_logs", "geocodes", "workbooks",
 )
 
 
@@ -20,7 +20,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Load one table from ``base``."""
+    """Load one table from ``base``.
+
+    Timestamps are UTC instants and every job reads days and hours from them in UTC, so the session's
+    time zone is set to it.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base, name))
 
 
