@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from mapweave.session import shared_folder
 SLICE_BYTES = 2 << 20
 """Text handled at once inside a task; numpy temporaries are a small multiple of it."""
 
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
+BASE = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -48,3 +50,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * MIX_A
     values = (values ^ (values >> np.uint64(27))) * MIX_B
     return values ^ (values >> np.uint64(31))
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base modulo 2**64, and their inverses."""
+    up = np.cumprod(np.full(size, BASE, np.uint64))
+    return up, np.cumprod(np.full(size, pow(BASE, -1, 2**64), np.uint64))
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges ``[start, end)``, the same wherever the bytes stand.
+
+    They are differences of one running sum, so their cost does not depend on the ranges' lengths. The
+    first byte of ``data`` belongs to no range.
+    """
+    up, down = _powers(max(4 * SLICE_BYTES, 1 << len(data).bit_length()))
+    total = np.cumsum(LETTERS[data] * up[:len(data)])
+    return mixed((total[ends - 1] - total[starts - 1]) * down[starts] + (ends - starts).astype(np.uint64))

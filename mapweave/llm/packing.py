@@ -91,8 +91,16 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 32768) -> DataFrame
     return pieces.select(*columns[:-2], group).groupBy("bin").applyInPandas(run, PACKED)
 
 
-def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens: one row for each piece."""
+def packed(documents: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Tokenise and pack documents, each closed by token 1: one row for each piece.
+
+    Null texts are empty, repeated rows are packed again, and other columns than ``doc_id`` and ``text`` are
+    left out. The vocabulary is looked up in the folder named by TOKENIZER_DIR.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = stored(token_pieces(read_table(spark, base, "documents"), ranks, 2048, 1), "token-pieces")
-    return pack(pieces, 2048)
+    return pack(stored(token_pieces(documents, ranks, capacity, 1), "token-pieces"), capacity)
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens."""
+    return packed(read_table(spark, base, "documents"))

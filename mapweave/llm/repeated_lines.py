@@ -109,7 +109,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 40, min_documents
     for above, below in zip(edges, edges[1:]):
         part = keys if above is None else keys.where(newest_first <= above)
         index.add(part if below is None else part.where(newest_first > below))
-    common = index.totals().where(F.col("documents") >= min_documents).select("key", "newest")
+    # Stored, so that the join below reads both sides from shuffles and Spark can split very common lines.
+    common = stored(index.totals().where(F.col("documents") >= min_documents).select("key", "newest"), "common-lines")
     gone = (keys.join(common, "key").where(F.col("doc_id") != F.col("newest"))
             .groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_list("key").alias("gone_keys")))
 
