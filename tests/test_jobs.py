@@ -210,12 +210,11 @@ def test_published_documents_keep_entries_and_add_layers(spark):
 
 
 def test_connected_components_on_a_long_chain(spark):
-    from mapweave.plans.overlays import connected_components
+    from mapweave.operators.components import connected_components
     # A chain 0-1-...-199, a triangle 500-501-502, and a lone node 900.
-    edges = [(i, i + 1) for i in range(199)] + [(500, 501), (501, 502), (502, 500)]
-    e = spark.createDataFrame(edges, "src long, dst long")
-    n = spark.createDataFrame([(i,) for i in list(range(200)) + [500, 501, 502, 900]], "id long")
-    out = {r["id"]: r["label"] for r in connected_components(e, n, max_iterations=30).collect()}
+    edges = [(i, i + 1) for i in range(199)] + [(500, 501), (501, 502), (502, 500), (900, 900), (900, None)]
+    e = spark.createDataFrame(edges, "a long, b long")
+    out = {r["id"]: r["label"] for r in connected_components(e).collect()}
     assert all(out[i] == 0 for i in range(200))
     assert out[500] == out[501] == out[502] == 500
     assert out[900] == 900
