@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mapweave.session import shared_folder
 
@@ -32,6 +33,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows, the same ones in each run: those whose ``doc_id`` has a low hash."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < int(share * 2**31))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most ``limit`` bytes of text (one row at least)."""
@@ -65,6 +72,6 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     They are differences of one running sum, so their cost does not depend on the ranges' lengths. The
     first byte of ``data`` belongs to no range.
     """
-    up, down = _powers(max(4 * SLICE_BYTES, 1 << len(data).bit_length()))
+    up, down = _powers(max(SLICE_BYTES, 1 << len(data).bit_length()))
     total = np.cumsum(LETTERS[data] * up[:len(data)])
     return mixed((total[ends - 1] - total[starts - 1]) * down[starts] + (ends - starts).astype(np.uint64))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapweave.llm.common import text_slices
+from mapweave.llm.common import sampled, text_slices
 from mapweave.sources.tables import read_table
 
 WINDOW = 32
@@ -140,13 +140,14 @@ class ByteNetwork:
 def trained_network(labelled: DataFrame, documents: int = 2000, steps: int = 400) -> ByteNetwork | None:
     """A network trained on ``(doc_id, text, lang)`` rows, or none if no row has a text and a language.
 
-    At most ``documents`` rows are taken, by a hash of their id, and of each text at most 64 windows,
+    About ``documents`` rows are taken, by a hash of their id, and of each text at most 64 windows,
     spread over all of it; these bounds keep training on the driver small.
     """
-    rows = (labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang", "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect())
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
+    rows = sampled(usable, documents).collect()
     if not rows:
         return None
+    rows.sort(key=lambda row: (row["doc_id"], row["lang"], row["text"]))
     languages = sorted({row["lang"] for row in rows})
     data, owner, filled = windows([row["text"] for row in rows])
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
