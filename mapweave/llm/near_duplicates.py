@@ -178,7 +178,8 @@ def confirmed_links(documents: DataFrame, members: DataFrame, words: int, percen
         sets = shingle_sets(table.column("text").to_pylist(), words)
         return pa.table({"a": ids, "b": ids[linked_groups(sets, percent)]})
 
-    return (documents.select("doc_id", "text").join(tasks, F.col("doc_id") == F.col("member"))
+    # A merge join at every size: the members are a share of all documents, so they can't be broadcast.
+    return (documents.select("doc_id", "text").join(tasks.hint("merge"), F.col("doc_id") == F.col("member"))
             .select("member", "text", "candidates", "one", "two")
             .groupBy("candidates", "one", "two").applyInArrow(link, "a long, b long"))
 
@@ -202,11 +203,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
     centres = (buckets.groupBy("band").agg(F.min("first_id").alias("centre"), F.count(F.lit(1)).alias("held"))
                .where(F.col("held") > 1).select("band", "centre"))
     edges = buckets.join(centres, "band").where(F.col("first_id") != F.col("centre"))
-    groups = connected_components(edges.select(F.col("first_id").alias("a"), F.col("centre").alias("b")).distinct())
+    candidates = stored(edges.select(F.col("first_id").alias("a"), F.col("centre").alias("b")).distinct(), "candidates")
+    groups = connected_components(candidates)
     members = stored(groups.join(firsts, F.col("id") == F.col("first_id"))
                      .select(F.col("id").alias("doc_id"), F.col("label").alias("candidates"), F.col("size").alias("n_shingles")),
                      "candidate-groups")
-    links = connected_components(confirmed_links(texts, members, words, percent, block_shingles))
+    links = connected_components(stored(confirmed_links(texts, members, words, percent, block_shingles), "links"))
     labels = firsts.join(links, F.col("first_id") == F.col("id"), "left").select(
         F.col("set_key").alias("key"), F.coalesce("label", "first_id").alias("label"))
     joined = known.join(labels, (F.col("set_key") == F.col("key")) & (F.col("n_shingles") > 0), "left")
