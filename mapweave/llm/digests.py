@@ -56,11 +56,15 @@ def equal_pairs(data: np.ndarray) -> np.ndarray:
 
 
 def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts as one array with gaps, and where each begins and ends."""
+    """All texts as one array with gaps, and where each begins and ends.
+
+    The first gap is as long as those between the windows of two texts, so that a text's features don't
+    depend on its place.
+    """
     parts = [text.encode() for text in texts]
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    starts = np.cumsum(sizes + 1) - sizes
-    return np.frombuffer(b"\0".join([b"", *parts, bytes(WINDOW)]), np.uint8), starts, starts + sizes
+    starts = NEIGHBOURS - 1 + np.cumsum(sizes + 1) - sizes
+    return np.frombuffer(b"\0".join([bytes(NEIGHBOURS - 1), *parts, bytes(WINDOW)]), np.uint8), starts, starts + sizes
 
 
 def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

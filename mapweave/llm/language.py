@@ -147,7 +147,7 @@ def trained_network(labelled: DataFrame, documents: int = 2000, steps: int = 400
     rows = sampled(usable, documents).collect()
     if not rows:
         return None
-    rows.sort(key=lambda row: (row["doc_id"], row["lang"], row["text"]))
+    rows.sort(key=lambda row: (row["doc_id"] or 0, row["lang"], row["text"]))
     languages = sorted({row["lang"] for row in rows})
     data, owner, filled = windows([row["text"] for row in rows])
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)

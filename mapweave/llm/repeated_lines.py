@@ -136,7 +136,8 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 40, min_documents
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     joined = kept.join(gone, kept["doc_id"] == gone["gone_from"], "left")
-    return joined.select(*[kept[c] for c in kept.columns], gone["gone_keys"]).mapInArrow(run, schema)
+    plain = [kept[name].alias(f"column_{i}") for i, name in enumerate(kept.columns)]  # can't clash with gone_keys
+    return joined.select(*plain, gone["gone_keys"]).mapInArrow(run, schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
