@@ -123,7 +123,7 @@ def _parse_wkt(raw: Column) -> Column:
         chars_ok = norm.rlike(_WKT_CHARS)
 
         def sub(k: int) -> Column:
-            return F.substring(norm, k + 1, 1 << 30).substr(F.lit(1), n - 2 * k)
+            return norm.substr(F.lit(k + 1), n - 2 * k)
 
         point_p = F.array(F.array(F.array(_vertex(sub(1)))))
         line_p = F.array(F.array(_ring(sub(1))))
@@ -457,7 +457,7 @@ def point_position(px: Column, py: Column, g: Column) -> Column:
             on_hole = F.exists(holes, lambda h: h == 0)
             return (F.when(shell == -1, F.lit(-1)).when(in_hole, F.lit(-1))
                     .when((shell == 0) | on_hole, F.lit(0)).otherwise(F.lit(1)))
-        holes = F.transform(F.slice(part, 2, 1 << 20), lambda r: _ring_position(px, py, r))
+        holes = F.transform(F.slice(part, 2, F.size(part)), lambda r: _ring_position(px, py, r))
         return let(F.struct(_ring_position(px, py, part[0]).alias("s"), holes.alias("h")), decide)
     def classify(positions):
         return (F.when(F.exists(positions, lambda p: p == 1), F.lit(1))

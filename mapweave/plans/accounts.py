@@ -95,12 +95,27 @@ def apply_role_changes(spark: SparkSession, base: str) -> DataFrame:
     return orgs.unionByName(projects)
 
 
-def merge_role_tables(spark: SparkSession, events: DataFrame, out_path: str) -> DataFrame:
-    """Store the current role tables; rerunning over the same events rewrites the same rows."""
+def _as_events(roles: DataFrame, etype: str) -> DataFrame:
+    """Stored roles as the events that set them, ordered before others of the same instant."""
+    key = F.xxhash64(F.lit(etype), *[c for c in ("organization_id", "project_id", "user_id") if c in roles.columns])
+    return roles.select("*", F.lit(etype).alias("event_type"), F.col("assigned_at").alias("created_at"),
+                        F.when(key < 0, key).otherwise(-key - 1).alias("event_id")).drop("assigned_at")
+
+
+def merge_role_tables(spark: SparkSession, events: DataFrame, out_path: str, stored_path: str | None = None) -> DataFrame:
+    """Merge new events into the role tables under ``stored_path`` and store the result in a new folder.
+
+    Merging the same events again changes nothing.
+    """
+    if stored_path:
+        known = [_as_events(spark.read.parquet(f"{stored_path}/{table}"), etype) for table, etype in
+                 (("organization_roles", "org_role_set"), ("project_roles", "project_role_set"))]
+        for roles in known:
+            events = events.unionByName(roles, allowMissingColumns=True)
     orgs = org_roles(events)
     projects = project_roles(events)
-    orgs.write.mode("overwrite").parquet(f"{out_path}/organization_roles")
-    projects.write.mode("overwrite").parquet(f"{out_path}/project_roles")
+    orgs.write.parquet(f"{out_path}/organization_roles")
+    projects.write.parquet(f"{out_path}/project_roles")
     return spark.read.parquet(f"{out_path}/organization_roles")
 
 
@@ -404,16 +419,17 @@ def project_sharing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_reassignment(projects: DataFrame, project_role_table: DataFrame, org_role_table: DataFrame,
-                       moves: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+                       moves: DataFrame, leavers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Updated (projects, project roles, organisation roles) after hand-over ``moves``.
 
     Moved projects get their new owner, whose project role becomes owner;
-    the leaver loses every role in that organisation only.
+    every leaver ``(organization_id, leaver_id)``, with projects or without, loses all roles in that
+    organisation only.
     """
     m = moves.select("project_id", "organization_id", "leaver_id", "new_owner_id")
     new_projects = projects.join(m.select("project_id", "new_owner_id"), "project_id", "left") \
         .withColumn("user_id", F.coalesce("new_owner_id", "user_id")).drop("new_owner_id")
-    leavers = m.select("organization_id", F.col("leaver_id").alias("user_id")).distinct()
+    leavers = leavers.select("organization_id", F.col("leaver_id").alias("user_id")).distinct()
     kept = project_role_table.join(leavers, ["organization_id", "user_id"], "left_anti") \
         .join(m.select("project_id", F.col("new_owner_id").alias("user_id")), ["project_id", "user_id"], "left_anti")
     owners = m.select("project_id", F.col("new_owner_id").alias("user_id"), "organization_id",
@@ -423,15 +439,18 @@ def apply_reassignment(projects: DataFrame, project_role_table: DataFrame, org_r
     return new_projects, new_project_roles, new_org_roles
 
 
+def leaving_members(events: DataFrame) -> DataFrame:
+    """``(organization_id, leaver_id, heir_id)``, with the heir that the latest leave event names."""
+    return (clean_events(events).where((F.col("etype") == "member_leave") & F.col("organization_id").isNotNull()
+                                       & F.col("user_id").isNotNull())
+            .groupBy("organization_id", F.col("user_id").alias("leaver_id"))
+            .agg(F.max_by("heir_id", "ord").alias("heir_id")))
+
+
 def reassign_projects(spark: SparkSession, base: str) -> DataFrame:
     """Hand each leaver's projects in an organisation to the heir, an editor or an admin."""
     events = read_table(spark, base, "account_events")
-    ev = clean_events(events)
-    leavers = (ev.where((F.col("etype") == "member_leave") & F.col("organization_id").isNotNull()
-                        & F.col("user_id").isNotNull())
-               .groupBy("organization_id", "user_id")
-               .agg(F.max_by("heir_id", "ord").alias("heir_id"))
-               .withColumnRenamed("user_id", "leaver_id"))
+    leavers = leaving_members(events)
     oroles = org_roles(events, include_leave=False)
     admins = (oroles.where(F.col("role") == "admin").groupBy("organization_id")
               .agg(F.min("user_id").alias("admin_id")))

@@ -40,7 +40,7 @@ def upsert_current_places(spark: SparkSession, observations: DataFrame, table_pa
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         merged = current_places(observations)
-    merged.write.mode("overwrite").parquet(out_path)
+    merged.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -195,7 +195,7 @@ def write_feature_collections(features: DataFrame, path: str, rows_per_file: int
     (features.withColumn("__shard", F.pmod(F.xxhash64("feature"), F.lit(shards)))
      .repartition(shards, "__shard")
      .groupBy("__shard").agg(doc.alias("value"))
-     .select("value").write.mode("overwrite").text(path))
+     .select("value").write.option("maxRecordsPerFile", 1).text(path))
 
 
 def buffer_points(spark: SparkSession, base: str, metres: float = 500.0) -> DataFrame:

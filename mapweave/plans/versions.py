@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mapweave.operators.ids import dense_ids
 from mapweave.sources.tables import read_table
 
 CHANGE_FIELDS = ["change_id", "object_id", "object_type", "version", "change", "hash",
@@ -308,12 +309,17 @@ def append_changes(spark: SparkSession, base: str, batch: list[str] | None = Non
 
 
 def write_appended(spark: SparkSession, log: DataFrame, appended: DataFrame, out_path: str) -> None:
-    """Store the log with the appended rows; the new heads follow from it."""
-    extra = appended.select(F.lit(None).cast("bigint").alias("change_id"), "object_id",
+    """Store the log with the appended rows in a new folder; the new heads follow from it.
+
+    New rows get the change ids after the largest one of the log.
+    """
+    last = log.agg(F.max("change_id")).first()[0] or 0
+    numbered = dense_ids(appended, [F.col("object_id"), F.col("version")], "place")
+    extra = numbered.select((F.col("place") + last).alias("change_id"), "object_id",
                             F.lit(None).cast("string").alias("object_type"), "version", "change",
                             "hash", "parent_hash", F.current_timestamp().alias("created_at"),
                             F.lit(None).cast("string").alias("user_id"))
-    log.select(*CHANGE_FIELDS).unionByName(extra).write.mode("overwrite").parquet(out_path)
+    log.select(*CHANGE_FIELDS).unionByName(extra).write.parquet(out_path)
 
 
 def restore_as_of(spark: SparkSession, base: str, as_of: str = "2025-02-15 00:00:00",

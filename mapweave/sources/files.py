@@ -40,7 +40,7 @@ def write_layer(df: DataFrame, path: str, cell_deg: float = 0.5, files: int | No
            .withColumn("__cx", F.floor(g["xmin"] / cell_deg)).withColumn("__cy", F.floor(g["ymin"] / cell_deg)))
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (out.repartitionByRange(n, "__cx", "__cy").sortWithinPartitions("__cx", "__cy", "xmin", "ymin")
-     .drop("__cx", "__cy").withColumn(geom, G.to_wkt(g)).write.mode("overwrite").parquet(path))
+     .drop("__cx", "__cy").withColumn(geom, G.to_wkt(g)).write.parquet(path))
 
 
 def read_layer(spark: SparkSession, path: str, geom: str = "geometry") -> DataFrame:

@@ -90,7 +90,7 @@ def xlsx_features(workbooks: DataFrame, key: str = "upload_id", content: str = "
     t = workbooks.select(F.col(key).alias("upload_id"), _rows_udf(F.col(content)).alias("rows")) \
         .where(F.col("rows").isNotNull() & (F.size("rows") >= 1))
     t = t.select("upload_id", F.col("rows")[0].alias("header"),
-                 F.posexplode(F.slice("rows", 2, 1 << 30)).alias("pos", "f"))
+                 F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("pos", "f"))
     n_header = F.size("header")
     # Missing trailing cells count as empty fields, as a CSV export would write them.
     padded = F.when(F.size("f") < n_header, F.concat(F.col("f"), F.array_repeat(F.lit(None).cast("string"),

@@ -157,7 +157,7 @@ def test_route_search_paths_agree(spark):
     pairs = spark.createDataFrame([(1, 4), (1, 5), (5, 1), (1, 1), (1, 6)], "origin long, dest long")
     fast = {(r["origin"], r["dest"]): (r["total_distance"], r["path"]) for r in N.route_pairs(pairs, arcs).collect()}
     slow = {(r["origin"], r["dest"]): (r["total_distance"], r["path"])
-            for r in N._routes_by_joins(pairs, arcs, 100).collect()}
+            for r in N._routes_by_joins(pairs, arcs).collect()}
     assert fast == slow
     assert fast[(1, 4)] == (2.0, [10, 11])
     assert fast[(1, 5)] == (4.5, [10, 11, 14])
