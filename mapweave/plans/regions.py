@@ -21,6 +21,15 @@ from mapweave.sources.tables import read_table
 BOUNDARY_COLUMNS = ["region_id", "name", "level", "state_name", "district_name", "code", "boundary"]
 
 
+def boundaries_of_level(boundaries: DataFrame, level: str) -> DataFrame:
+    """Boundaries of one level; its name may be written in any case."""
+    lvl = level.strip().lower()
+    allowed = {"state", "district", "rto", "tehsil", "town", "village", "pincode"}
+    if lvl not in allowed:
+        raise ValueError(f"unknown boundary level: {level}")
+    return boundaries.where(F.col("level") == lvl.upper())
+
+
 def select_boundaries(boundaries: DataFrame, level: str, states: list[str] | None = None,
                       districts: list[str] | None = None) -> DataFrame:
     """Boundaries of one level filtered by parent names, as the boundary node requires.
@@ -29,16 +38,13 @@ def select_boundaries(boundaries: DataFrame, level: str, states: list[str] | Non
     states) or else states; tehsil, town, village and pincode prefer
     districts to states.  A missing required filter is an error.
     """
+    df = boundaries_of_level(boundaries, level)
     lvl = level.strip().lower()
-    allowed = {"state", "district", "rto", "tehsil", "town", "village", "pincode"}
-    if lvl not in allowed:
-        raise ValueError(f"unknown boundary level: {level}")
 
     def norm(values):
         return [v.strip().lower() for v in values or [] if v is not None]
 
     st, ds = norm(states), norm(districts)
-    df = boundaries.where(F.col("level") == lvl.upper())
     state_ok = F.lower(F.trim("state_name")).isin(st)
     district_ok = F.lower(F.trim("district_name")).isin(ds)
     if lvl == "state":
@@ -66,13 +72,13 @@ def select_boundaries(boundaries: DataFrame, level: str, states: list[str] | Non
 
 def boundary_selection(spark: SparkSession, base: str, level: str = "tehsil",
                        states: list[str] | None = None, districts: list[str] | None = None) -> DataFrame:
-    """Tehsils of the districts of the first state, by default."""
+    """Boundaries of one level in the given states or districts; by default the tehsils of all states."""
     b = read_table(spark, base, "boundaries")
     if states is None and districts is None:
-        first = (b.where((F.col("level") == "DISTRICT") & F.col("district_name").isNull()
-                         & F.col("state_name").isNotNull())
-                 .select("state_name").orderBy("state_name").limit(1).collect())
-        states = [first[0][0]] if first else ["none"]
+        found = boundaries_of_level(b, level)
+        if level.strip().lower() != "state":
+            found = found.where(F.col("state_name").isNotNull())
+        return found.select(*BOUNDARY_COLUMNS)
     return select_boundaries(b, level, states, districts)
 
 

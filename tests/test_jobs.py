@@ -209,6 +209,19 @@ def test_published_documents_keep_entries_and_add_layers(spark):
             assert doc["layers"].get(k) == v or any(k == p["layer_id"] for p in plan.collect())
 
 
+def test_boundaries_of_all_states_are_selected_by_default(spark, scratch_dir):
+    from mapweave.plans import regions
+    rows = [(f"{level[0]}{i}", level, state, None) for level in ("DISTRICT", "TEHSIL") for i, state in enumerate(["Asta", "Bore", None])]
+    frame = spark.createDataFrame(rows, "region_id string, level string, state_name string, district_name string")
+    for column in ("name", "code", "boundary"):
+        frame = frame.withColumn(column, F.lit("x"))
+    frame.write.parquet(f"{scratch_dir}/boundaries.parquet")
+    found = {r["region_id"] for r in regions.boundary_selection(spark, scratch_dir).collect()}
+    assert found == {"T0", "T1"}
+    chosen = regions.boundary_selection(spark, scratch_dir, "district", states=["bore "]).collect()
+    assert [r["region_id"] for r in chosen] == ["D1"]
+
+
 def test_connected_components_on_a_long_chain(spark):
     from mapweave.operators.components import connected_components
     # A chain 0-1-...-199, a triangle 500-501-502, and a lone node 900.
