@@ -32,8 +32,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language prevails."""
+    """Drop documents without a letter, and those in which no language prevails.
+
+    Without any labelled text no language can be told, so all documents with a letter stay.
+    """
     network = trained_network(docs.where(~held_out()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identified(docs, network)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.35)).select(*docs.columns)
 

@@ -4,6 +4,14 @@ import corpus_pipeline
 from tests.llm.rows import DOCUMENTS, sentence
 
 
+def test_unlabelled_documents_with_letters_stay(spark, scratch_dir):
+    rows = [(1, "amber brook"), (2, "été"), (3, "12 34 !"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, text, None, "web", len(text or "")) for i, text in rows], DOCUMENTS)
+    left = corpus_pipeline.known_language(spark, docs, scratch_dir)
+    assert left.columns == docs.columns
+    assert {row["doc_id"] for row in left.collect()} == {1, 2}
+
+
 def test_each_stage_works_on_what_the_last_one_left(spark, scratch_dir):
     shared = sentence(77, 12)
     rows = [(i, f"{sentence(i, 90)}\n{shared}\n{sentence(500 + i, 9)}") for i in range(40)]
