@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every element of a page gets a hash of its whole subtree. The subtrees are counted for each host,
-and those that recur on a large part of a host's pages are its template and are deleted. Elements
-that are no article text by their name, role or class (menus, forms, adverts, comments) go as well,
+and those that recur on many of its pages are its template and are deleted, wherever they stand. Elements
+that are no main text by their name, role or class (menus, forms, adverts, comments) go as well,
 because a site may fill them differently on each page.
 """
 
@@ -18,15 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapweave.llm.common import text_slices
+from mapweave.llm.common import stored, text_slices
 from mapweave.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr img".split())
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe "
-                    "object svg canvas dialog menu audio video".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote table tr td th figure ul ol li dl dt dd".split()) | INLINE
+HIDDEN = frozenset("head title script style noscript template button select textarea iframe object svg canvas audio "
+                   "video".split())
+DROPPED = frozenset("nav footer aside form dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu".split())
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
@@ -38,6 +38,27 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "option": {"option"}}
 """Elements that an opening tag of the same kind closes."""
 
+SHORT = 20
+"""Texts of fewer characters, such as an answer "Yes.", recur on a large host by chance."""
+
+
+class Element:
+    """An element of a page: a range of its text parts, and the hash of its subtree."""
+
+    __slots__ = ("tag", "first", "last", "digest", "value", "unwanted", "inside", "main", "speaks", "phrases", "counts")
+
+    def __init__(self, tag: str, first: int, unwanted: bool, inside: bool):
+        self.tag, self.first, self.last, self.unwanted, self.inside = tag, first, first, unwanted, inside
+        self.digest, self.value = xxhash.xxh3_64(tag), 0
+        self.main = tag in ("h1", "main")  # holds the page's heading or main part
+        self.speaks = False  # has text of its own, outside its child elements
+        self.phrases: list[Element] = []  # inline elements in it that may be parts of a sentence
+        self.counts = tag not in ("html", "body")
+
+    @property
+    def dropped(self) -> bool:
+        return self.tag in HIDDEN or self.unwanted and not self.main
+
 
 class Page(HTMLParser):
     """A parsed page: its text parts in order, and each element as a range of them."""
@@ -45,13 +66,14 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.elements: list[tuple[str, int, int, int, bool, bool]] = []  # name, first, last, hash, dropped, in article
-        self.open: list[tuple[str, int, bool, bool, xxhash.xxh3_64]] = []
-        self.articles = 0
+        self.elements: list[Element] = []
+        self.open: list[Element] = []
+        self.headings: list[str] = []
         self.feed(html)
         self.close()
         while self.open:
             self._pop()
+        self.kept = self._without([element for element in self.elements if element.dropped], [True] * len(self.parts))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -59,68 +81,90 @@ class Page(HTMLParser):
             self._close_paragraph()
         if tag in VOID:
             return
-        if tag in CLOSED_BY and self.open and self.open[-1][0] in CLOSED_BY[tag]:
+        if tag in CLOSED_BY and self.open and self.open[-1].tag in CLOSED_BY[tag]:
             self._pop()
-        inside = bool(self.open) and (self.open[-1][3] or self.open[-1][0] == "article")
-        dropped = tag in DROPPED or tag == "header" and not inside or _unwanted(tag, attrs)
-        self.articles += tag == "article" and not dropped
-        digest = xxhash.xxh3_64(tag)
-        self.open.append((tag, len(self.parts), dropped, inside, digest))
+        inside = bool(self.open) and (self.open[-1].inside or self.open[-1].tag == "article")
+        unwanted = tag in DROPPED or tag == "header" and not inside or _unwanted(tag, attrs)
+        self.open.append(Element(tag, len(self.parts), unwanted, inside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.parts.append(" ")
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 while len(self.open) > depth:
                     self._pop()
                 return
-            if tag in INLINE and self.open[depth][0] not in INLINE:
+            if tag in INLINE and self.open[depth].tag not in INLINE:
                 return  # inline end tags don't close the blocks they stand in
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
         if self.open and not data.isspace():
-            self.open[-1][4].update(data)
+            self.open[-1].digest.update(data)
+            self.open[-1].speaks = self.open[-1].speaks or any(map(str.isalnum, data))
+            if self.open[-1].tag in ("title", "h1"):
+                self.headings.append(data)
 
     def _close_paragraph(self) -> None:
         """A block ends an open paragraph, and the inline elements left open in it."""
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == "p":
+            if self.open[depth].tag == "p":
                 while len(self.open) > depth:
                     self._pop()
                 return
-            if self.open[depth][0] not in INLINE:
+            if self.open[depth].tag not in INLINE:
                 return
 
     def _pop(self) -> None:
-        tag, first, dropped, inside, digest = self.open.pop()
-        value = digest.intdigest() - 2**63
+        element = self.open.pop()
+        element.last, element.value = len(self.parts), element.digest.intdigest() - 2**63
+        if element.speaks:
+            for phrase in element.phrases:
+                phrase.counts = False
+            element.phrases = []
         if self.open:
-            self.open[-1][4].update(value.to_bytes(8, "little", signed=True))
-        self.elements.append((tag, first, len(self.parts), value, dropped, inside))
+            above = self.open[-1]
+            above.digest.update(element.value.to_bytes(8, "little", signed=True))
+            above.main = above.main or element.main
+            if element.tag in INLINE:
+                above.phrases, element.phrases = sorted((above.phrases, element.phrases), key=len, reverse=True)
+                above.phrases += [*element.phrases, element]
+        element.phrases = []
+        self.elements.append(element)
+
+    @staticmethod
+    def _without(elements: list[Element], kept: list[bool]) -> list[bool]:
+        kept = kept.copy()
+        for element in elements:
+            kept[element.first:element.last] = [False] * (element.last - element.first)
+        return kept
 
     def candidates(self) -> list[int]:
-        """Hashes of the subtrees that may be a site's template.
+        """Hashes of the subtrees that may be a site's template; those of SHORT texts are even, all others odd.
 
-        Inside an article only containers count, so that a paragraph that many articles quote stays,
-        and nowhere those with half of the page's text or more.
+        Links and other inline elements count only where no sentence runs around them.
         """
-        size = list(accumulate(map(len, self.parts), initial=0))
-        return list({value for tag, first, last, value, dropped, inside in self.elements
-                     if not dropped and last > first and tag != "article" and not (inside and tag in PROSE)
-                     and size[last] - size[first] < size[-1] / 2})
-
-    def text(self, template: frozenset[int]) -> str:
-        """The article's text, or the page's if it has no article, in one line."""
-        keep = [not self.articles] * len(self.parts)
-        for tag, first, last, _, dropped, _ in self.elements:
-            if tag == "article" and not dropped:
-                keep[first:last] = [True] * (last - first)
-        for tag, first, last, value, dropped, _ in self.elements:
-            if dropped or value in template and tag != "article":
-                keep[first:last] = [False] * (last - first)
-        return " ".join("".join(part if kept else " " * (part == " ") for part, kept in zip(self.parts, keep)).split())
+        size = list(accumulate((len(part.strip()) * kept for part, kept in zip(self.parts, self.kept)), initial=0))
+        return list({_marked(element.value, size[element.last] - size[element.first] >= SHORT)
+                     for element in self.elements
+                     if element.counts and not element.dropped and size[element.last] > size[element.first]})
+
+    def heading(self) -> int:
+        """Hash of the title and main headings, which versions of one page share."""
+        return xxhash.xxh3_64_intdigest(" ".join(" ".join(self.headings).split())) - 2**63
+
+    def text(self, template: frozenset[int] = frozenset()) -> str:
+        """The page's text without its site's template, in one line."""
+        kept = self.kept
+        if template:
+            kept = self._without([element for element in self.elements if element.counts and (
+                _marked(element.value, True) in template or _marked(element.value, False) in template)], kept)
+        return " ".join("".join(part if own else " " * (part == " ") for part, own in zip(self.parts, kept)).split())
+
+
+def _marked(value: int, long: bool) -> int:
+    return value & ~1 | long
 
 
 def _unwanted(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -151,24 +195,35 @@ def site_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataF
     """``(page_id, template)``: hashes of each page's subtrees that recur on its host's pages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            found = [Page(html or "").candidates() for html in batch.column("html").to_pylist()]
-            yield pa.record_batch([batch.column("page_id"), batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
-                                  ["page_id", "host", "subtrees"])
-
-    parsed = hosted.select("page_id", "host", "html").mapInArrow(run, "page_id long, host string, subtrees array<long>")
-    subtrees = parsed.select("page_id", "host", F.explode("subtrees").alias("subtree"))
-    sizes = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found_on"))
+            pages = [Page(html or "") for html in batch.column("html").to_pylist()]
+            texts = [xxhash.xxh3_64_intdigest(page.text()) - 2**63 for page in pages]
+            yield pa.record_batch([batch.column("page_id"), batch.column("host"), pa.array(texts, pa.int64()),
+                                   pa.array([page.heading() for page in pages], pa.int64()),
+                                   pa.array([page.candidates() for page in pages], pa.list_(pa.int64()))],
+                                  ["page_id", "host", "content", "heading", "subtrees"])
+
+    parsed = stored(hosted.select("page_id", F.xxhash64("host").alias("host"), "html").mapInArrow(
+        run, "page_id long, host long, content long, heading long, subtrees array<long>"), "page-subtrees")
+    subtrees = parsed.select("page_id", "host", "content", "heading", F.explode("subtrees").alias("subtree"))
+    sizes = parsed.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+    often = stored(subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count"),
+                   "frequent-subtrees")
+    shared = subtrees.join(often, ["host", "subtree"])
+    recurring = (shared.groupBy("host", "subtree")
+                 .agg(F.countDistinct("content").alias("found_on"))
                  .where(F.col("found_on") >= min_pages).join(sizes, "host")
-                 .where(F.col("found_on") >= min_share * F.col("pages")).select("host", "subtree"))
-    return subtrees.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_list("subtree").alias("template"))
+                 .where(F.col("found_on") >= min_share * F.col("pages"))
+                 .select("host", "subtree"))
+    return (shared.select("page_id", "host", "subtree").join(recurring, ["host", "subtree"])
+            .groupBy("page_id").agg(F.collect_set("subtree").alias("template")))
 
 
 def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3) -> DataFrame:
     """The main text of every page: ``(page_id, url, text)``.
 
-    Subtrees found on at least ``min_pages`` pages and ``min_share`` of the pages of their host are
-    removed as its template. Character references are decoded, white space becomes single spaces,
+    Subtrees found on at least ``min_pages`` pages of their host are removed as its template if these are
+    ``min_share`` of its pages. Copies of a page count once, so that an article stays that is found
+    under many addresses. Character references are decoded, white space becomes single spaces,
     and blocks are joined by one space. A null or empty page has an empty text; repeated rows give
     repeated results. Broken markup is read as far as it goes.
     """

@@ -21,6 +21,13 @@ def test_template_of_a_site_goes_and_its_articles_stay(spark):
     assert found[100] == "All rights with Grove Press Story 100 Body of 100."
 
 
+def test_text_outside_articles_stays_and_notices_inside_them_go(spark):
+    page = ("<title>Story {0}</title><header><h1>Story {0}</h1></header><p>Lead of {0}.</p><article><p>Body {0} is <b>not</b> short.</p>"
+            "<p>Reprinted with leave of Grove Press</p></article><form><main>Rest of {0}.</main></form>")
+    found = texts(spark, [(i, f"https://grove.example/{i}", page.format(i)) for i in range(12)])
+    assert found == {i: f"Story {i} Lead of {i}. Body {i} is not short. Rest of {i}." for i in range(12)}
+
+
 def test_markup_references_and_white_space(spark):
     html = ("<html><head><title>No</title><style>p{}</style></head><body><nav>Menu</nav><article><h1>A &amp; B</h1>\n"
             "<p>One\n  <b>bo</b>ld &eacute;&#8364;<br>line</p><aside>Ad</aside><ul><li>x<li>y</ul></article>"
