@@ -191,7 +191,7 @@ def page_hosts(pages: DataFrame) -> DataFrame:
                         host.alias("host"))
 
 
-def site_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def site_templates(hosted: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
     """``(page_id, template)``: hashes of each page's subtrees that recur on its host's pages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -210,25 +210,27 @@ def site_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataF
                    "frequent-subtrees")
     shared = subtrees.join(often, ["host", "subtree"])
     recurring = (shared.groupBy("host", "subtree")
-                 .agg(F.countDistinct("content").alias("found_on"))
+                 .agg(F.countDistinct("content").alias("found_on"), F.countDistinct("heading").alias("headings"))
                  .where(F.col("found_on") >= min_pages).join(sizes, "host")
-                 .where(F.col("found_on") >= min_share * F.col("pages"))
+                 .where((F.col("found_on") >= min_share * F.col("pages"))
+                        | (F.col("headings") >= many_pages) & (F.col("subtree").bitwiseAND(F.lit(1)) == 1))
                  .select("host", "subtree"))
     return (shared.select("page_id", "host", "subtree").join(recurring, ["host", "subtree"])
             .groupBy("page_id").agg(F.collect_set("subtree").alias("template")))
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3, many_pages: int = 50) -> DataFrame:
     """The main text of every page: ``(page_id, url, text)``.
 
     Subtrees found on at least ``min_pages`` pages of their host are removed as its template if these are
-    ``min_share`` of its pages. Copies of a page count once, so that an article stays that is found
+    ``min_share`` of its pages, or if they have ``many_pages`` different headings, however large the host
+    is. Short texts need the share. Copies of a page count once, so that an article stays that is found
     under many addresses. Character references are decoded, white space becomes single spaces,
     and blocks are joined by one space. A null or empty page has an empty text; repeated rows give
     repeated results. Broken markup is read as far as it goes.
     """
     hosted = page_hosts(pages)
-    templates = site_templates(hosted, min_pages, min_share).withColumnRenamed("page_id", "template_of")
+    templates = site_templates(hosted, min_pages, min_share, many_pages).withColumnRenamed("page_id", "template_of")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):

@@ -28,6 +28,18 @@ def test_text_outside_articles_stays_and_notices_inside_them_go(spark):
     assert found == {i: f"Story {i} Lead of {i}. Body {i} is not short. Rest of {i}." for i in range(12)}
 
 
+def test_large_hosts_lose_blocks_of_a_few_sections(spark):
+    page = "<h1>Story {0}</h1><div><p>Body of {0}.</p></div>"
+    notice = "<div><p>More from the garden section of Grove Press</p></div>"
+    rows = [(i, f"https://grove.example/{i}", page.format(i) + notice * (i % 10 == 0) + "<p>Yes.</p>" * (i % 10 == 1)) for i in range(600)]
+    # One article under many addresses is no template, even if each address shows another date.
+    copy = "<h1>Copied</h1><p>This article has many addresses.</p><p>Seen on day {0}</p>"
+    rows += [(1000 + i, f"https://grove.example/copy?{i}", copy.format(i)) for i in range(70)]
+    found = texts(spark, rows)
+    assert all(found[i] == f"Story {i} Body of {i}." + " Yes." * (i % 10 == 1) for i in range(600))
+    assert all(found[1000 + i] == f"Copied This article has many addresses. Seen on day {i}" for i in range(70))
+
+
 def test_markup_references_and_white_space(spark):
     html = ("<html><head><title>No</title><style>p{}</style></head><body><nav>Menu</nav><article><h1>A &amp; B</h1>\n"
             "<p>One\n  <b>bo</b>ld &eacute;&#8364;<br>line</p><aside>Ad</aside><ul><li>x<li>y</ul></article>"
