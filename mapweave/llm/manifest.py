@@ -1,13 +1,18 @@
 """A Merkle manifest of a dataset: one root digest that vouches for every record.
 
 The records of each source form a tree in which every three neighbours have one parent, and the
-sources' roots form another tree above them. The built levels are stored as rows that name their
-parent. To prove a record, a recursive query climbs from its row to the root and folds its digest with
-those beside it, so a changed record leads to another root.
+sources' roots form another tree above them. Levels are built and stored some at a time: a row for each
+node at the foot of a stretch names the node at its head and holds the digests beside the way up to it. To
+prove a record, a recursive query climbs from its row to the root, a stretch in each step, and folds its
+digest with those beside it, so a changed record leads to another root.
 """
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +26,33 @@ BLOCK = FAN**6
 TOP = -1
 """The tree of the sources' roots; a source's own tree has its place among the sources as number."""
 
-KEY = "struct<tree: long, level: int, position: long>"
+LEVELS = 6
+"""Levels of a stretch. A task takes the ``FAN ** LEVELS`` nodes below a node together."""
+
+TASK_NODES = 50_000
+"""Nodes that a task builds a stretch from at once, about."""
+
+LINKS = ("tree long, level long, position long, parent_tree long, parent_level long, parent_position long, size long, first long, "
+         "last long, digest binary, way array<struct<before: binary, after: binary>>, subroot binary")
+"""A node (its tree, level and place there), the node that its way leads to, the number of nodes on its level
+of the tree, the first and last record under it, its digest, the digests before and after the way on each
+level, and its digest once more if it is a source's root."""
+
+COLUMNS = ("tree", "level", "position", "parent_tree", "parent_level", "parent_position", "size", "first", "last", "digest", "way", "subroot")
 
-CLIMB_SQL = """
-WITH RECURSIVE climb (place, block, step, node, folded, beside, subroot) AS (
-    SELECT r.place, r.place DIV {block}, 0, l.parent,
-           unhex(sha2(lower(concat(hex(l.before), hex(r.found), hex(l.after))), 256)), concat(l.before, l.after), l.subroot
-    FROM {records} r JOIN {leaves} l ON r.place = l.first
+FOLD = "unhex(sha2(lower(concat(hex(beside.before), hex(made), hex(beside.after))), 256))"
+BESIDE = "aggregate({0}.way, x'', (made, beside) -> concat(made, beside.before, beside.after))"
+
+CLIMB_SQL = f"""
+WITH RECURSIVE climb (place, block, step, tree, level, position, folded, beside, subroot) AS (
+    SELECT r.place, r.place DIV {{block}}, 0, l.parent_tree, l.parent_level, l.parent_position,
+           aggregate(l.way, r.found, (made, beside) -> {FOLD}), {BESIDE.format("l")}, l.subroot
+    FROM {{records}} r JOIN {{leaves}} l ON r.place = l.first
     UNION ALL
-    SELECT c.place, c.block, c.step + 1, n.parent,
-           unhex(sha2(lower(concat(hex(n.before), hex(c.folded), hex(n.after))), 256)), concat(n.before, n.after), n.subroot
-    FROM climb c JOIN {inner_nodes} n ON c.block = n.block AND c.node = n.node
+    SELECT c.place, c.block, c.step + 1, n.parent_tree, n.parent_level, n.parent_position,
+           aggregate(n.way, c.folded, (made, beside) -> {FOLD}), {BESIDE.format("n")}, n.subroot
+    FROM climb c JOIN {{inner_nodes}} n
+      ON c.block = n.block AND c.tree = n.tree AND c.level = n.level AND c.position = n.position
 )
 SELECT * FROM climb LIMIT ALL
 """
@@ -48,46 +69,54 @@ def _spread(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("block", F.explode(F.sequence(F.expr(f"first DIV {BLOCK}"), F.expr(f"last DIV {BLOCK}"))))
 
 
-def _runs(nodes: DataFrame) -> DataFrame:
-    """Each ``FAN`` neighbours of a tree as one row with their common digest."""
-    member = F.struct("position", "node", "digest", "first", "last")
-    return (nodes.groupBy("tree", F.expr(f"position DIV {FAN}").alias("run"))
-            .agg(F.array_sort(F.collect_list(member)).alias("members"), F.max("size").alias("size"),
-                 F.min("first").alias("first"), F.max("last").alias("last"))
-            .withColumn("digest", F.unhex(F.sha2(F.lower(F.array_join(F.transform("members", lambda m: F.hex(m["digest"])), "")), 256))))
-
-
-def _parents(runs: DataFrame, level: int) -> DataFrame:
-    """The nodes that stand above the runs."""
-    return runs.select(F.struct("tree", F.lit(level).alias("level"), F.col("run").alias("position")).cast(KEY).alias("node"),
-                       "tree", F.col("run").alias("position"), F.ceil(F.col("size") / FAN).alias("size"), "digest", "first", "last")
-
-
-def _links(runs: DataFrame, level: int, top: bool) -> DataFrame:
-    """Each member of a run with its parent and the digests before and after it."""
-    def joined(start: Column, length: Column) -> Column:
-        return F.aggregate(F.slice("members", start, length), F.lit(b""), lambda made, m: F.concat(made, m["digest"]))
-
-    at = F.col("at")
-    subroot = F.col("member.digest") if top and level == 1 else F.lit(None).cast("binary")
-    return (runs.select("*", F.posexplode("members").alias("at", "member"))
-            .select("member.node", F.struct("tree", F.lit(level).alias("level"), F.col("run").alias("position")).cast(KEY).alias("parent"),
-                    joined(F.lit(1), at).alias("before"), joined(at + 2, F.lit(FAN)).alias("after"), subroot.alias("subroot"),
-                    "member.first", "member.last"))
-
-
-def _climbed_levels(nodes: DataFrame, top: bool) -> tuple[DataFrame | None, DataFrame]:
-    """Build all levels of the trees above ``nodes``: links of every node with a parent, and the trees' roots."""
-    links, roots, level = None, nodes.where(F.col("size") == 1), 0
-    largest = nodes.agg(F.max("size")).first()[0] or 0
-    while largest > 1:
-        level += 1
-        runs = stored(_runs(nodes.where(F.col("size") > 1)), "manifest-level")
-        found = _links(runs, level, top)
-        links = found if links is None else links.unionByName(found)
-        nodes = _parents(runs, level)
+def _grown(nodes: pa.Table, top: bool) -> pa.Table:
+    """A stretch of levels: the given nodes with their ways up, then the nodes that these lead to.
+
+    ``nodes`` are whole groups of those that meet at the head of the stretch. The nodes of the top tree are
+    the other trees' roots, placed by tree.
+    """
+    feet = nodes.sort_by([("tree", "ascending"), ("position", "ascending")]).to_pylist()
+    rows = [row | {"feet": [row], "tree": TOP, "level": 0, "position": row["tree"]} if top and row["tree"] != TOP else row | {"feet": [row]}
+            for row in feet]
+    for row in feet:
+        row["way"], row["subroot"] = [], row["digest"] if top and row["tree"] != TOP else None
+    for _ in range(LEVELS):
+        runs: dict[tuple[int, int], list[dict]] = {}
+        for row in rows:
+            runs.setdefault((row["tree"], row["position"] // FAN), []).append(row)
+        rows = []
+        for (tree, run), members in runs.items():
+            if members[0]["size"] == 1:
+                rows += members
+                continue
+            digests = [row["digest"] for row in members]
+            for at, row in enumerate(members):
+                beside = {"before": b"".join(digests[:at]), "after": b"".join(digests[at + 1:])}
+                for foot in row["feet"]:
+                    foot["way"].append(beside)
+            rows.append({"tree": tree, "level": members[0]["level"] + 1, "position": run, "size": -(-members[0]["size"] // FAN),
+                         "first": members[0]["first"], "last": members[-1]["last"], "feet": [foot for row in members for foot in row["feet"]],
+                         "digest": hashlib.sha256("".join(map(bytes.hex, digests)).encode()).digest()})
+    for row in rows:
+        for foot in row["feet"]:
+            foot |= {f"parent_{name}": row[name] for name in ("tree", "level", "position")}
+    beside = pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))
+    kinds = {"digest": pa.binary(), "way": beside, "subroot": pa.binary()}
+    return pa.Table.from_pylist(feet + rows, pa.schema([(name, kinds.get(name, pa.int64())) for name in COLUMNS]))
+
+
+def _built(nodes: DataFrame, top: bool) -> tuple[list[DataFrame], DataFrame]:
+    """All levels above the leaves of trees: tables of the nodes at the foot of each stretch, and the trees' roots."""
+    links, roots = [], nodes.where(F.col("size") == 1)
+    largest, count = nodes.agg(F.max("size"), F.count(F.lit(1))).first()
+    place = F.col("tree") if top else F.col("position")
+    while (largest or 0) > 1:
+        task = F.pmod(F.xxhash64(F.lit(TOP) if top else F.col("tree"), F.floor(place / FAN**LEVELS)), F.lit(-(-count // TASK_NODES)))
+        grown = stored(nodes.where(F.col("size") > 1).groupBy(task).applyInArrow(lambda table: _grown(table, top), LINKS), "manifest-levels")
+        links.append(grown.where(F.col("parent_tree").isNotNull()))
+        nodes = grown.where(F.col("parent_tree").isNull()).select(nodes.columns)
         roots = roots.unionByName(nodes.where(F.col("size") == 1))
-        largest = -(-largest // FAN)
+        largest, count, place = -(-largest // FAN**LEVELS), -(-count // FAN), F.col("position")
     return links, roots
 
 
@@ -111,25 +140,20 @@ def verified_records(records: DataFrame) -> DataFrame:
                      "manifest-sources")
     of_source = _spread(sources).select(F.col("source").alias("own"), "tree", "first", "last", "block")
     located = placed.join(of_source, (F.expr(f"place DIV {BLOCK}") == F.col("block")) & F.col("source").eqNullSafe(F.col("own")))
-    position = F.col("place") - F.col("first")
     leaves = located.select(
-        F.struct("tree", F.lit(0).alias("level"), position.alias("position")).cast(KEY).alias("node"), "tree",
-        position.alias("position"), (F.col("last") - F.col("first") + 1).alias("size"), F.col("leaf").alias("digest"),
-        F.col("place").alias("first"), F.col("place").alias("last"))
+        "tree", F.lit(0).cast("long").alias("level"), (F.col("place") - F.col("first")).alias("position"),
+        (F.col("last") - F.col("first") + 1).alias("size"), F.col("place").alias("first"), F.col("place").alias("last"), F.col("leaf").alias("digest"))
 
-    below, subroots = _climbed_levels(stored(leaves, "manifest-leaves"), top=False)
+    below, subroots = _built(stored(leaves, "manifest-leaves"), top=False)
     subroots = stored(subroots, "manifest-subroots")
-    tops = subroots.withColumn("position", F.col("tree")).withColumn("tree", F.lit(TOP).cast("long")).withColumn(
-        "size", F.lit(subroots.count()).cast("long"))
-    above, root = _climbed_levels(tops, top=True)
+    above, root = _built(subroots.withColumn("size", F.lit(subroots.count()).cast("long")), top=True)
     root = F.lit(next((bytes(row["digest"]) for row in root.select("digest").take(1)), None)).cast("binary")
 
     proofs = placed.select(F.col("place").alias("of"), F.lit(None).cast("binary").alias("subroot"), F.lit(b"").alias("proof"),
                            F.col("found").alias("folded"))
-    every = [links for links in (below, above) if links is not None]
-    if every:
-        nodes = stored(every[0].unionByName(every[1]) if len(every) > 1 else every[0], "manifest-nodes")
-        is_leaf = (F.col("node.level") == 0) & (F.col("node.tree") != TOP)
+    if below or above:
+        nodes = stored(reduce(DataFrame.unionByName, below + above), "manifest-nodes")
+        is_leaf = F.col("level") == 0
         steps = records.sparkSession.sql(CLIMB_SQL, block=BLOCK, records=placed, leaves=nodes.where(is_leaf),
                                          inner_nodes=_spread(nodes.where(~is_leaf)))
         beside = F.array_sort(F.collect_list(F.struct("step", "beside")))
