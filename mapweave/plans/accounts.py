@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from mapweave.sources.tables import read_table
 
 
-
 def event_order() -> Column:
     """Replay order of account events: created_at, then event_id."""
     return F.struct(F.col("created_at"), F.col("event_id"))
@@ -95,44 +94,25 @@ def apply_role_changes(spark: SparkSession, base: str) -> DataFrame:
     return orgs.unionByName(projects)
 
 
-def _as_events(roles: DataFrame, etype: str) -> DataFrame:
-    """Stored roles as the events that set them, ordered before others of the same instant."""
-    key = F.xxhash64(F.lit(etype), *[c for c in ("organization_id", "project_id", "user_id") if c in roles.columns])
-    return roles.select("*", F.lit(etype).alias("event_type"), F.col("assigned_at").alias("created_at"),
-                        F.when(key < 0, key).otherwise(-key - 1).alias("event_id")).drop("assigned_at")
-
-
-def merge_role_tables(spark: SparkSession, events: DataFrame, out_path: str, stored_path: str | None = None) -> DataFrame:
-    """Merge new events into the role tables under ``stored_path`` and store the result in a new folder.
-
-    Merging the same events again changes nothing.
-    """
-    if stored_path:
-        known = [_as_events(spark.read.parquet(f"{stored_path}/{table}"), etype) for table, etype in
-                 (("organization_roles", "org_role_set"), ("project_roles", "project_role_set"))]
-        for roles in known:
-            events = events.unionByName(roles, allowMissingColumns=True)
-    orgs = org_roles(events)
-    projects = project_roles(events)
-    orgs.write.parquet(f"{out_path}/organization_roles")
-    projects.write.parquet(f"{out_path}/project_roles")
-    return spark.read.parquet(f"{out_path}/organization_roles")
-
-
 # ---------------------------------------------------------------------------
 # Credits
 
-def credit_changes(events: DataFrame) -> DataFrame:
-    """Per-owner balances from credit_add, credit_set and credit_consume events."""
+def credit_events(events: DataFrame) -> DataFrame:
+    """Credit events that change an owner's credits, each once: ``(owner_type, owner_id, etype, amount, created_at, ord)``."""
     ev = clean_events(events).where(
         F.col("etype").isin("credit_add", "credit_set", "credit_consume")
         & F.col("amount").isNotNull()
         & (F.col("user_id").isNotNull() | F.col("organization_id").isNotNull()))
-    ev = ev.select(
+    return ev.select(
         F.when(F.col("user_id").isNotNull(), F.lit("user")).otherwise(F.lit("organization"))
         .alias("owner_type"),
         F.coalesce("user_id", "organization_id").alias("owner_id"),
         "etype", "amount", "created_at", "ord")
+
+
+def credit_changes(events: DataFrame) -> DataFrame:
+    """Per-owner balances from credit_add, credit_set and credit_consume events."""
+    ev = credit_events(events)
     keys = ["owner_type", "owner_id"]
     last_set = (ev.where(F.col("etype") == "credit_set").groupBy(*keys)
                 .agg(F.max_by("amount", "ord").alias("set_amount"), F.max("ord").alias("set_ord")))
@@ -153,28 +133,6 @@ def apply_credit_changes(spark: SparkSession, base: str) -> DataFrame:
     return credit_changes(read_table(spark, base, "account_events"))
 
 
-def upsert_credits(balances: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply a batch of credit events to a stored balance table, inserting new owners.
-
-    A set in the batch replaces the stored total (later adds count on top);
-    otherwise adds accumulate on the stored total.  Consumption always adds.
-    """
-    keys = ["owner_type", "owner_id"]
-    delta = credit_changes(events)
-    sets = (clean_events(events).where(F.col("etype") == "credit_set")
-            .select(F.when(F.col("user_id").isNotNull(), F.lit("user")).otherwise(F.lit("organization"))
-                    .alias("owner_type"), F.coalesce("user_id", "organization_id").alias("owner_id"))
-            .distinct().withColumn("has_set", F.lit(True)))
-    d = delta.join(sets, keys, "left")
-    out = balances.select(*keys, F.col("total").alias("old_total"), F.col("consumed").alias("old_consumed"),
-                          F.col("updated_at").alias("old_updated")).join(d, keys, "full")
-    total = F.when(F.col("has_set"), F.col("total")).otherwise(
-        F.coalesce("old_total", F.lit(0.0)) + F.coalesce("total", F.lit(0.0)))
-    consumed = F.coalesce("old_consumed", F.lit(0.0)) + F.coalesce("consumed", F.lit(0.0))
-    return out.select(*keys, total.alias("total"), consumed.alias("consumed"), (total - consumed).alias("remaining"),
-                      F.greatest("old_updated", "updated_at").alias("updated_at"))
-
-
 def user_balances(events: DataFrame) -> DataFrame:
     return (credit_changes(events).where(F.col("owner_type") == "user")
             .select(F.col("owner_id").alias("user_id"), "total", "consumed", "remaining"))
@@ -193,12 +151,10 @@ def credit_balances(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # API key endpoints
 
-def apply_endpoint_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Each key's allowed endpoints after replaying endpoint_add / endpoint_remove."""
-    keys = read_table(spark, base, "api_keys").select(
-        "key_id", F.array_distinct(F.coalesce("allowed_endpoints", F.array().cast("array<string>")))
-        .alias("start"))
-    ev = clean_events(read_table(spark, base, "account_events")).where(
+def key_endpoints(keys: DataFrame, events: DataFrame) -> DataFrame:
+    """``keys`` with the endpoints that each allows after all additions and removals, and whether they changed."""
+    keys = keys.withColumn("start", F.array_distinct(F.coalesce("allowed_endpoints", F.array().cast("array<string>"))))
+    ev = clean_events(events).where(
         F.col("etype").isin("endpoint_add", "endpoint_remove")
         & F.col("key_id").isNotNull() & F.col("endpoint").isNotNull())
     last = ev.groupBy("key_id", "endpoint").agg(F.max_by("etype", "ord").alias("op"))
@@ -209,8 +165,13 @@ def apply_endpoint_changes(spark: SparkSession, base: str) -> DataFrame:
     empty = F.array().cast("array<string>")
     final = F.array_sort(F.array_except(F.array_union(F.col("start"), F.coalesce("adds", empty)),
                                         F.coalesce("removes", empty)))
-    return out.select("key_id", final.alias("allowed_endpoints"),
-                      (final != F.array_sort(F.col("start"))).alias("changed"))
+    return (out.withColumn("allowed_endpoints", final).withColumn("changed", F.col("allowed_endpoints") != F.array_sort("start"))
+            .drop("start", "adds", "removes"))
+
+
+def apply_endpoint_changes(spark: SparkSession, base: str) -> DataFrame:
+    found = key_endpoints(read_table(spark, base, "api_keys"), read_table(spark, base, "account_events"))
+    return found.select("key_id", "allowed_endpoints", "changed")
 
 
 # ---------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapweave.operators.ids import dense_ids
+from mapweave.sources.stored import replace_table
 from mapweave.sources.tables import read_table
 
 CHANGE_FIELDS = ["change_id", "object_id", "object_type", "version", "change", "hash",
@@ -308,18 +309,23 @@ def append_changes(spark: SparkSession, base: str, batch: list[str] | None = Non
     return append_to_heads(h, b)
 
 
-def write_appended(spark: SparkSession, log: DataFrame, appended: DataFrame, out_path: str) -> None:
-    """Store the log with the appended rows in a new folder; the new heads follow from it.
+def extended_log(log: DataFrame, added: DataFrame) -> DataFrame:
+    """The log with new rows, whose change ids follow the largest one of the log.
 
-    New rows get the change ids after the largest one of the log.
+    ``added`` holds ``(object_id, version, change, hash, parent_hash)`` and may name when a change was made.
     """
     last = log.agg(F.max("change_id")).first()[0] or 0
-    numbered = dense_ids(appended, [F.col("object_id"), F.col("version")], "place")
-    extra = numbered.select((F.col("place") + last).alias("change_id"), "object_id",
-                            F.lit(None).cast("string").alias("object_type"), "version", "change",
-                            "hash", "parent_hash", F.current_timestamp().alias("created_at"),
-                            F.lit(None).cast("string").alias("user_id"))
-    log.select(*CHANGE_FIELDS).unionByName(extra).write.parquet(out_path)
+    made = F.col("created_at") if "created_at" in added.columns else F.current_timestamp()
+    numbered = dense_ids(added.withColumn("created_at", made), [F.col("object_id"), F.col("version")], "place")
+    rows = numbered.select((F.col("place") + last).alias("change_id"), "object_id",
+                           F.lit(None).cast("string").alias("object_type"), "version", "change",
+                           "hash", "parent_hash", "created_at", F.lit(None).cast("string").alias("user_id"))
+    return log.select(*CHANGE_FIELDS).unionByName(rows)
+
+
+def write_appended(spark: SparkSession, log: DataFrame, appended: DataFrame, out_path: str) -> None:
+    """Store the log with the appended rows in a new folder; the new heads follow from it."""
+    extended_log(log, appended).write.parquet(out_path)
 
 
 def restore_as_of(spark: SparkSession, base: str, as_of: str = "2025-02-15 00:00:00",
@@ -340,6 +346,24 @@ def restore_as_of(spark: SparkSession, base: str, as_of: str = "2025-02-15 00:00
                       F.lit(restored_at).cast("timestamp").alias("created_at"))
 
 
+def store_restore(spark: SparkSession, base: str, store: str, as_of: str = "2025-02-15 00:00:00",
+                  restored_at: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Write the heads and the change log as they are after a restore, and return the heads.
+
+    The tables under ``store`` are ``heads``, with the version and hash that each object now stands at, and
+    ``log``. An object without a change at or before ``as_of`` keeps its head. If the log already holds the
+    copies that this restore made, as after an earlier run over its own output, they are not added again.
+    """
+    log = clean_log(read_table(spark, base, "object_changes"))
+    restored = restore_as_of(spark, base, as_of, restored_at)
+    kept = heads(log).join(restored, "object_id", "left_anti").select("object_id", "head_version", "head_hash")
+    copies = restored.select("object_id", F.col("log_version").alias("version"), F.col("log_hash").alias("hash"),
+                             F.col("log_parent_hash").alias("parent_hash"), "change", "created_at")
+    made_before = log.select("object_id", "hash", "created_at")
+    replace_table(extended_log(log, copies.join(made_before, ["object_id", "hash", "created_at"], "left_anti")), f"{store}/log")
+    return replace_table(kept.unionByName(restored.select(kept.columns)), f"{store}/heads")
+
+
 def objects_without_restore_point(spark: SparkSession, base: str,
                                   as_of: str = "2025-02-15 00:00:00") -> DataFrame:
     log = clean_log(read_table(spark, base, "object_changes"))

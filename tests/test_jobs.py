@@ -176,19 +176,6 @@ def test_current_places_upsert_is_idempotent(spark, scratch_dir):
     assert sorted(map(tuple, third.collect())) == sorted(map(tuple, first.collect()))
 
 
-def test_credit_upsert_matches_full_replay(spark):
-    base = os.path.join(data_root(), "sf0.01")
-    events = spark.read.parquet(os.path.join(base, "account_events.parquet"))
-    cut = events.agg(F.expr("percentile_approx(unix_micros(created_at), 0.5)")).first()[0]
-    early = events.where(F.unix_micros("created_at") <= cut)
-    late = events.where(F.unix_micros("created_at") > cut)
-    stepwise = accounts.upsert_credits(accounts.credit_changes(early), late)
-    full = accounts.credit_changes(events)
-    a = {(r["owner_type"], r["owner_id"]): (round(r["total"], 6), round(r["consumed"], 6)) for r in stepwise.collect()}
-    b = {(r["owner_type"], r["owner_id"]): (round(r["total"], 6), round(r["consumed"], 6)) for r in full.collect()}
-    assert a == b
-
-
 def test_published_documents_keep_entries_and_add_layers(spark):
     from mapweave.plans import layers
     base = os.path.join(data_root(), "sf0.01")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapweave.plans import accounts, layers, places, regions, versions
 from mapweave.sources.files import load_layer
+from mapweave.sources.stored import stored_table
 from mapweave.sources.uploads import upload_features
 from tests.conftest import data_root
 
@@ -33,19 +34,20 @@ def test_appended_changes_move_every_head(spark, scratch_dir):
     assert rows(heads) == rows(last)
 
 
-def test_role_tables_take_new_events_and_repeats(spark, scratch_dir):
-    base = os.path.join(data_root(), "odd")
-    events = spark.read.parquet(f"{base}/account_events.parquet")
-    middle = events.agg(F.expr("percentile_approx(unix_micros(created_at), 0.5)")).first()[0]
-    early, late = events.where(F.unix_micros("created_at") <= middle), events.where(F.unix_micros("created_at") > middle)
-    whole, first, both, again = (f"{scratch_dir}/{name}" for name in ("whole", "first", "both", "again"))
-    accounts.merge_role_tables(spark, events, whole)
-    accounts.merge_role_tables(spark, early, first)
-    accounts.merge_role_tables(spark, late, both, first)
-    accounts.merge_role_tables(spark, late, again, both)
-    for table in ("organization_roles", "project_roles"):
-        found = [rows(spark.read.parquet(f"{folder}/{table}").where(F.col("assigned_at").isNotNull())) for folder in (whole, both, again)]
-        assert found[0] == found[1] == found[2] != []
+def test_a_restore_moves_heads_and_logs_copies_once(spark, scratch_dir):
+    base = os.path.join(data_root(), "sf0.001")
+    log = versions.clean_log(spark.read.parquet(f"{base}/object_changes.parquet"))
+    restored = versions.restore_as_of(spark, base)
+    heads = versions.store_restore(spark, base, f"{scratch_dir}/one")
+    assert heads.count() == log.select("object_id").distinct().count()
+    moved = heads.join(restored.select("object_id"), "object_id", "left_semi")
+    assert rows(moved) == rows(restored.select("object_id", "head_version", "head_hash")) != []
+    grown = stored_table(spark, f"{scratch_dir}/one/log")
+    assert grown.count() == log.count() + restored.count()
+    # A run over its own output finds its copies in the log.
+    grown.write.parquet(f"{scratch_dir}/next/object_changes.parquet")
+    versions.store_restore(spark, f"{scratch_dir}/next", f"{scratch_dir}/two")
+    assert stored_table(spark, f"{scratch_dir}/two/log").count() == grown.count()
 
 
 def test_leavers_without_projects_lose_their_roles(spark):
