@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every element of a page gets a hash of its whole subtree. The subtrees are counted for each host,
-and those that recur on many of its pages are its template and are deleted, wherever they stand. Elements
-that are no main text by their name, role or class (menus, forms, adverts, comments) go as well,
+and those that recur on many of its pages are its template and are deleted, wherever they stand. From what
+is left, elements go that are no main text by their tag, role or class (menus, forms, adverts, comments),
 because a site may fill them differently on each page.
 """
 
@@ -29,10 +29,24 @@ HIDDEN = frozenset("head title script style noscript template button select text
 DROPPED = frozenset("nav footer aside form dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form menu".split())
 DROPPED_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
-    "notice sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus related share sharing "
-    "social newsletter subscribe signup login popup modal footer masthead".split())
-"""Words of class names and ids that mark an element as no article text."""
+    "ad ads advert adverts advertisement advertising sponsored cookie cookies consent sidebar menu nav navbar navigation "
+    "breadcrumb breadcrumbs comment comments disqus footer masthead".split())
+"""Names of elements that are no article text."""
+
+DOUBTFUL_WORDS = frozenset(
+    "sponsor promo promotion banner notice related share sharing social newsletter subscribe signup login popup modal".split())
+"""Names of elements that are no article text unless they hold a good part of the page's."""
+
+HOLDERS = frozenset("area bar block box container content inner links list section widget wrap wrapper".split())
+"""Words that may follow an element's name without changing what it is, as in "comment-list"."""
+
+DENIALS = frozenset("has hide is no not with without".split())
+"""Words before a name that speak of the element's surroundings, as in "with-sidebar"."""
+
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li td th dd dt blockquote pre html body article main".split()) | INLINE
+"""Elements that no class name marks as anything but text."""
+
+DOUBTFUL_SHARE = 0.25
 
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
@@ -45,19 +59,16 @@ SHORT = 20
 class Element:
     """An element of a page: a range of its text parts, and the hash of its subtree."""
 
-    __slots__ = ("tag", "first", "last", "digest", "value", "unwanted", "inside", "main", "speaks", "phrases", "counts")
+    __slots__ = ("tag", "first", "last", "digest", "value", "unwanted", "doubtful", "inside", "main", "speaks", "phrases", "counts")
 
-    def __init__(self, tag: str, first: int, unwanted: bool, inside: bool):
-        self.tag, self.first, self.last, self.unwanted, self.inside = tag, first, first, unwanted, inside
+    def __init__(self, tag: str, first: int, inside: bool):
+        self.tag, self.first, self.last, self.inside = tag, first, first, inside
+        self.unwanted = self.doubtful = False
         self.digest, self.value = xxhash.xxh3_64(tag), 0
         self.main = tag in ("h1", "main")  # holds the page's heading or main part
         self.speaks = False  # has text of its own, outside its child elements
         self.phrases: list[Element] = []  # inline elements in it that may be parts of a sentence
-        self.counts = tag not in ("html", "body")
-
-    @property
-    def dropped(self) -> bool:
-        return self.tag in HIDDEN or self.unwanted and not self.main
+        self.counts = tag not in ("html", "body") and tag not in HIDDEN
 
 
 class Page(HTMLParser):
@@ -68,35 +79,41 @@ class Page(HTMLParser):
         self.parts: list[str] = []
         self.elements: list[Element] = []
         self.open: list[Element] = []
+        self.blocks: list[int] = []  # where blocks stand among the open elements
+        self.places: dict[str, list[int]] = {}  # where elements of a tag stand there
         self.headings: list[str] = []
         self.feed(html)
         self.close()
         while self.open:
             self._pop()
-        self.kept = self._without([element for element in self.elements if element.dropped], [True] * len(self.parts))
+        self.shown = self._without([element for element in self.elements if element.tag in HIDDEN], [True] * len(self.parts))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.parts.append(" ")
-            self._close_paragraph()
+            if self.blocks and self.open[self.blocks[-1]].tag == "p":
+                self._pop_to(self.blocks[-1])  # a block ends an open paragraph
         if tag in VOID:
             return
         if tag in CLOSED_BY and self.open and self.open[-1].tag in CLOSED_BY[tag]:
             self._pop()
         inside = bool(self.open) and (self.open[-1].inside or self.open[-1].tag == "article")
-        unwanted = tag in DROPPED or tag == "header" and not inside or _unwanted(tag, attrs)
-        self.open.append(Element(tag, len(self.parts), unwanted, inside))
+        element = Element(tag, len(self.parts), inside)
+        named = _named(tag, attrs)
+        element.unwanted = tag in DROPPED or tag == "header" and not inside or named == "unwanted"
+        element.doubtful = named == "doubtful"
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.parts.append(" ")
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag == tag:
-                while len(self.open) > depth:
-                    self._pop()
-                return
-            if tag in INLINE and self.open[depth].tag not in INLINE:
-                return  # inline end tags don't close the blocks they stand in
+        places = self.places.get(tag)
+        # Inline end tags don't close the blocks they stand in.
+        if places and (tag not in INLINE or not self.blocks or places[-1] > self.blocks[-1]):
+            self._pop_to(places[-1])
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
@@ -106,18 +123,15 @@ class Page(HTMLParser):
             if self.open[-1].tag in ("title", "h1"):
                 self.headings.append(data)
 
-    def _close_paragraph(self) -> None:
-        """A block ends an open paragraph, and the inline elements left open in it."""
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth].tag == "p":
-                while len(self.open) > depth:
-                    self._pop()
-                return
-            if self.open[depth].tag not in INLINE:
-                return
+    def _pop_to(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self._pop()
 
     def _pop(self) -> None:
         element = self.open.pop()
+        self.places[element.tag].pop()
+        if self.blocks and self.blocks[-1] == len(self.open):
+            self.blocks.pop()
         element.last, element.value = len(self.parts), element.digest.intdigest() - 2**63
         if element.speaks:
             for phrase in element.phrases:
@@ -135,31 +149,48 @@ class Page(HTMLParser):
 
     @staticmethod
     def _without(elements: list[Element], kept: list[bool]) -> list[bool]:
-        kept = kept.copy()
-        for element in elements:
-            kept[element.first:element.last] = [False] * (element.last - element.first)
+        """``kept`` without the elements' parts. Elements come in the order in which they end."""
+        kept, start = kept.copy(), len(kept)
+        for element in reversed(elements):
+            if element.first < start:  # else it lies in one that is gone already
+                kept[element.first:element.last] = [False] * (element.last - element.first)
+                start = element.first
         return kept
 
+    def _sizes(self, kept: list[bool]) -> list[int]:
+        return list(accumulate((len(part.strip()) * own for part, own in zip(self.parts, kept)), initial=0))
+
     def candidates(self) -> list[int]:
         """Hashes of the subtrees that may be a site's template; those of SHORT texts are even, all others odd.
 
-        Links and other inline elements count only where no sentence runs around them.
+        Links and other inline elements count only where no sentence runs around them. What lies within a menu,
+        footer or the like counts with it.
         """
-        size = list(accumulate((len(part.strip()) * kept for part, kept in zip(self.parts, self.kept)), initial=0))
-        return list({_marked(element.value, size[element.last] - size[element.first] >= SHORT)
-                     for element in self.elements
-                     if element.counts and not element.dropped and size[element.last] > size[element.first]})
+        size, found, start = self._sizes(self.shown), set(), len(self.parts) + 1
+        for element in reversed(self.elements):
+            if element.first >= start:
+                continue
+            if element.unwanted and not element.main:
+                start = element.first
+            if element.counts and size[element.last] > size[element.first]:
+                found.add(_marked(element.value, size[element.last] - size[element.first] >= SHORT))
+        return list(found)
 
     def heading(self) -> int:
         """Hash of the title and main headings, which versions of one page share."""
         return xxhash.xxh3_64_intdigest(" ".join(" ".join(self.headings).split())) - 2**63
 
-    def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The page's text without its site's template, in one line."""
-        kept = self.kept
+    def text(self, template: frozenset[int] = frozenset(), by_name: bool = True) -> str:
+        """The page's text in one line: without its site's template, then without what is none by its name."""
+        kept = self.shown
         if template:
             kept = self._without([element for element in self.elements if element.counts and (
                 _marked(element.value, True) in template or _marked(element.value, False) in template)], kept)
+        if by_name:
+            kept = self._without([element for element in self.elements if element.unwanted and not element.main], kept)
+            size = self._sizes(kept)
+            kept = self._without([element for element in self.elements if element.doubtful and not element.main
+                                  and size[element.last] - size[element.first] < DOUBTFUL_SHARE * size[-1]], kept)
         return " ".join("".join(part if own else " " * (part == " ") for part, own in zip(self.parts, kept)).split())
 
 
@@ -167,21 +198,28 @@ def _marked(value: int, long: bool) -> int:
     return value & ~1 | long
 
 
-def _unwanted(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether attributes mark an element as no article text.
+def _named(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
+    """Whether attributes mark an element as ``unwanted`` or ``doubtful``.
 
-    Names such as "comments-open" on a whole page or article describe its settings, so there only
-    full names count.
+    A class or id counts by its last word, as in "site-footer". Names such as "with-sidebar" or
+    "share-price" say something else.
     """
-    if tag in ("html", "body"):
-        return False
-    between = r"\s+" if tag in ("article", "main") else r"[^a-z]+"
+    found = None
     for name, value in attrs:
-        if name in ("class", "id") and value and not DROPPED_WORDS.isdisjoint(re.split(between, value.lower())):
-            return True
         if name == "role" and value in DROPPED_ROLES or name == "hidden" or (name, value) == ("aria-hidden", "true"):
-            return True
-    return False
+            return None if tag in ("html", "body") else "unwanted"
+        if name not in ("class", "id") or not value or tag in TEXT_TAGS:
+            continue
+        for full in value.lower().split():
+            words = re.findall("[a-z]+", full)
+            while len(words) > 1 and words[-1] in HOLDERS:
+                words.pop()
+            if not words or words[0] in DENIALS:
+                continue
+            if words[-1] in DROPPED_WORDS:
+                return "unwanted"
+            found = "doubtful" if words[-1] in DOUBTFUL_WORDS else found
+    return found
 
 
 def page_hosts(pages: DataFrame) -> DataFrame:
@@ -219,12 +257,14 @@ def site_templates(hosted: DataFrame, min_pages: int, min_share: float, many_pag
             .groupBy("page_id").agg(F.collect_set("subtree").alias("template")))
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3, many_pages: int = 50) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3, many_pages: int = 50,
+              by_name: bool = True) -> DataFrame:
     """The main text of every page: ``(page_id, url, text)``.
 
     Subtrees found on at least ``min_pages`` pages of their host are removed as its template if these are
     ``min_share`` of its pages, or if they have ``many_pages`` different headings, however large the host
-    is. Short texts need the share. Copies of a page count once, so that an article stays that is found
+    is. From the rest, menus, adverts, comments and the like go by their tags and class names, unless
+    ``by_name`` is false. Short texts need the share. Copies of a page count once, so that an article stays that is found
     under many addresses. Character references are decoded, white space becomes single spaces,
     and blocks are joined by one space. A null or empty page has an empty text; repeated rows give
     repeated results. Broken markup is read as far as it goes.
@@ -234,7 +274,7 @@ def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.3, many
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            texts = [Page(html or "").text(frozenset(template or ()))
+            texts = [Page(html or "").text(frozenset(template or ()), by_name)
                      for html, template in zip(*(batch.column(c).to_pylist() for c in ("html", "template")))]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                   ["page_id", "url", "text"])

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.llm.common import text_slices
+from mapweave.session import shared_folder
+from mapweave.sources.tables import read_table
 
 BREAK = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -190,3 +192,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     answer = F.struct("http_head", "payload", "payload_bytes", "payload_digest").alias("response")
     return (answers.join(parts, F.col("record_id") == F.col("capture"), "left")
             .select("record_id", "record_type", "target_uri", "date", "refers_to", "request", answer, "metadata"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all crawled pages into an archive and tell how each is held in it, from what is read back.
+
+    ``refers_to`` is the page whose payload a revisit repeats.
+    """
+    folder = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    pages = read_table(spark, base, "pages")
+    write_archive(pages.select(F.col("page_id").alias("capture_id"), "url", F.col("html").alias("payload")), folder,
+                  "2025-01-01T00:00:00Z")
+    captured = F.filter("metadata", lambda field: field["key"] == CAPTURED)[0]["value"].cast("long")
+    captures = assemble_captures(read_records(spark, folder)).select(
+        captured.alias("page_id"), "response.payload_bytes", "response.payload_digest", "record_type", "record_id",
+        # A response names itself, so that responses don't meet in one task under an empty key.
+        F.coalesce("refers_to", "record_id").alias("named"))
+    stored = captures.where(F.col("record_type") == "response").select(
+        F.col("record_id").alias("named"), F.col("page_id").alias("refers_to"))
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
+    return (captures.join(stored, "named", "left")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")))

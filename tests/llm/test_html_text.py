@@ -1,8 +1,11 @@
 """Main text of small pages."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
-from mapweave.llm.html_text import main_text
+from mapweave.llm.html_text import Page, main_text
 
 PAGES = "page_id long, url string, html string"
 
@@ -40,6 +43,33 @@ def test_large_hosts_lose_blocks_of_a_few_sections(spark):
     assert all(found[1000 + i] == f"Copied This article has many addresses. Seen on day {i}" for i in range(70))
 
 
+def test_recurring_menus_go_without_a_look_at_names(spark):
+    page = ("<nav><ul><li><a href='/a'>Garden</a></li><li><a href='/b'>Kitchen</a></li></ul></nav><div class='content'><h1>Story {0}</h1>"
+            "<p>Body of {0}.</p></div><div class='comments'><p>Reader {0} says hello.</p></div><footer>All rights with Grove Press</footer>")
+    found = texts(spark, [(i, f"https://grove.example/{i}", page.format(i)) for i in range(12)], by_name=False)
+    assert found == {i: f"Story {i} Body of {i}. Reader {i} says hello." for i in range(12)}
+
+
+def test_names_that_only_contain_a_word_keep_their_text(spark):
+    pages = ["<div class='content with-sidebar'><p>{}</p></div>", "<div class='content no-comments'><p>{}</p></div>",
+             "<h1>Market</h1><p>Long text about all sorts of trade.</p><div class='share-price'>{}</div>", "<p class='notice'>{}</p>",
+             "<div class='notice'><p>{}</p></div>"]
+    found = texts(spark, [(i, f"https://{i}.example", page.format(f"Text {i}.")) for i, page in enumerate(pages)])
+    assert all(f"Text {i}." in found[i] for i in range(len(pages)))
+    named = "<h1>Title</h1><p>The article itself is a good deal longer than all that stands around it.</p><div class='{}'>Gone</div>"
+    names = ["site-footer", "comment-list", "left sidebar", "ad", "cookie-notice", "newsletter-box"]
+    found = texts(spark, [(i, f"https://{i}.example", named.format(name)) for i, name in enumerate(names)])
+    assert not any("Gone" in text for text in found.values())
+
+
+@pytest.mark.parametrize("html", ["<i>" * 50000 + "</b>" * 50000, "<b><div>" + "<i>" * 50000 + "</b>" * 50000, "<p>" + "<i>" * 50000 + "<hr>" * 50000,
+                                  "<div>" * 50000 + "</section>" * 50000, "<nav>" * 50000 + "x" + "</nav>" * 50000])
+def test_time_grows_with_the_page(html):
+    start = time.process_time()
+    assert Page(html + "end").text(frozenset([1])) in ("end", "xend", "x end")
+    assert time.process_time() - start < 10
+
+
 def test_markup_references_and_white_space(spark):
     html = ("<html><head><title>No</title><style>p{}</style></head><body><nav>Menu</nav><article><h1>A &amp; B</h1>\n"
             "<p>One\n  <b>bo</b>ld &eacute;&#8364;<br>line</p><aside>Ad</aside><ul><li>x<li>y</ul></article>"

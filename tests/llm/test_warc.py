@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from mapweave.llm.warc import CAPTURED, RECORDS, assemble_captures, read_records, write_archive
+from mapweave.llm.warc import archived_pages, CAPTURED, RECORDS, assemble_captures, read_records, write_archive
 
 CAPTURES = "capture_id long, url string, payload string"
 DATE = "2025-01-01T00:00:00Z"
@@ -49,3 +49,11 @@ def test_empty_table_and_rows_without_id(spark, scratch_dir):
     assert assemble_captures(read_records(spark, f"{scratch_dir}/none")).collect() == []
     with pytest.raises(Exception, match="capture_id"):
         write_archive(spark.createDataFrame([(None, "u", "p")], CAPTURES), f"{scratch_dir}/bad", DATE)
+
+
+def test_revisits_name_the_newest_page(spark, tmp_path):
+    pages = {1: "a", 2: "a", 3: None, 4: "", 5: "é"}
+    spark.createDataFrame([(i, "https://a.example", html) for i, html in pages.items()], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    found = {row["page_id"]: (row["payload_bytes"], row["record_type"], row["refers_to"]) for row in archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {1: (1, "revisit", 2), 2: (1, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None), 5: (2, "response", None)}
