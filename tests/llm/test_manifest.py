@@ -49,7 +49,8 @@ def records(sizes: dict) -> list[tuple]:
 
 
 @pytest.mark.parametrize("sizes", [
-    {"web": 200, "books": 10, None: 1, "é": 3, "Z": 4},
+    {"web": 1000, "books": 10, None: 1, "é": 3, "Z": 4},
+    {f"site{i}": 1 + (i == 5) for i in range(750)},
     {"web": 10},
     {"web": 1},
     {"a": 1, "b": 1},
