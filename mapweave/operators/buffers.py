@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapweave.functions import geometry as G
+from mapweave.operators.overlay import packed, unpacked
 
 _RESULT_T = T.StructType([T.StructField("kind", T.StringType()), T.StructField("parts", G.PARTS_T)])
 
@@ -22,7 +23,7 @@ def _buffer_udf(kind: pd.Series, parts: pd.Series, metres: pd.Series) -> pd.Data
     from mapweave.functions.geodesic import line_corridor, polygon_buffer
     kinds, out = [], []
     for k, ps, m in zip(kind, parts, metres):
-        geoms = [[[(float(v["x"]), float(v["y"])) for v in ring] for ring in part] for part in (ps if ps is not None else [])]
+        geoms = unpacked(ps)
         if k in ("LineString", "MultiLineString"):
             from mapweave.functions.planar import union_all
             poly = union_all([line_corridor(part[0], float(m)) for part in geoms if len(part[0]) >= 2])
@@ -36,7 +37,7 @@ def _buffer_udf(kind: pd.Series, parts: pd.Series, metres: pd.Series) -> pd.Data
 def buffer_geometry(g: Column, metres: float) -> Column:
     """Geodesic buffer of a geometry column by ``metres`` (points in the JVM, others per batch)."""
     point = G.point_buffer(g["xmin"], g["ymin"], metres)
-    other = G.let(_buffer_udf(g["kind"], g["parts"], F.lit(float(metres))),
+    other = G.let(_buffer_udf(g["kind"], packed(g), F.lit(float(metres))),
                   lambda r: G.make_geometry(r["kind"], r["parts"]))
     return F.when(g.isNull(), F.lit(None)).when(g["kind"] == "Point", point).otherwise(other)
 

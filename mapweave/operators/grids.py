@@ -4,8 +4,8 @@ The area is the union of the layer's polygons, but no union is formed:
 each polygon yields the grid cells it meets, and the kept cells are
 de-duplicated.  Square and geohash cells come from one vectorised pass per
 polygon over the cells of its bounding box (``functions/raster.py``);
-hexagons and the ``inner`` variants test each candidate cell with column
-expressions.  Work is proportional to the covered cells, not to the bounding
+hexagons test each candidate cell with column expressions. The ``inner``
+variants keep the cells that nothing outside the area reaches into.  Work is proportional to the covered cells, not to the bounding
 grid, and ids are dense ranks computed without a global window.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from mapweave.functions import geometry as G
 from mapweave.operators.ids import dense_ids
+from mapweave.operators.overlay import packed, subtract_many, unpacked
 
 _CELLS_T = T.ArrayType(T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.LongType())]))
 
@@ -30,8 +31,8 @@ def _cells_udf(parts: pd.Series, i0: pd.Series, i1: pd.Series, j0: pd.Series, j1
                ox: pd.Series, w: pd.Series, oy: pd.Series, h: pd.Series) -> pd.Series:
     from mapweave.functions.raster import cells_met
     out = []
-    for ps, a, b, c, d, x0, ww, y0, hh in zip(parts, i0, i1, j0, j1, ox, w, oy, h):
-        rings = [[[(v["x"], v["y"]) for v in ring] for ring in part] for part in (ps if ps is not None else [])]
+    for text, a, b, c, d, x0, ww, y0, hh in zip(parts, i0, i1, j0, j1, ox, w, oy, h):
+        rings = unpacked(text)
         out.append([{"i": i, "j": j} for i, j in cells_met(rings, int(a), int(b), int(c), int(d),
                                                            float(x0), float(ww), float(y0), float(hh))])
     return pd.Series(out)
@@ -41,7 +42,7 @@ def cells_meeting(area: DataFrame, geom: str, i0: Column, i1: Column, j0: Column
                   ox: float, w: float, oy: float, h: float) -> DataFrame:
     """(i, j) of the grid cells each area polygon meets, one row per polygon and cell."""
     g = F.col(geom)
-    cells = _cells_udf(g["parts"], i0, i1, j0, j1, F.lit(ox), F.lit(w), F.lit(oy), F.lit(h))
+    cells = _cells_udf(packed(g), i0, i1, j0, j1, F.lit(ox), F.lit(w), F.lit(oy), F.lit(h))
     return (area.where(g.isNotNull() & g["xmin"].isNotNull() & g["kind"].isin("Polygon", "MultiPolygon"))
             .select(F.explode(cells).alias("c")).select("c.i", "c.j"))
 
@@ -94,10 +95,10 @@ def grid_square(area: DataFrame, cell_km: float = 5.0, inner: bool = False,
     lo_j = F.greatest(index(g["ymin"], ymin, h, ny) - 1, F.lit(0))
     hi_j = F.least(index(g["ymax"], ymin, h, ny) + 1, F.lit(ny - 1))
     if inner:
-        cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"))
-                .withColumn("i", F.explode(F.sequence(lo_i, hi_i))).withColumn("j", F.explode(F.sequence(lo_j, hi_j)))
-                .withColumn("cell", cell))
-        kept = cand.where(_inside(F.col("cell"), F.col("g"))).select("i", "j", "cell").dropDuplicates(["i", "j"])
+        rows = F.sequence(lo_j, hi_j).alias("rows")
+        cand = (area.where(g.isNotNull() & g["xmin"].isNotNull()).select(g.alias("g"), F.explode(F.sequence(lo_i, hi_i)).alias("i"), rows)
+                .select("g", "i", F.explode("rows").alias("j")).withColumn("cell", cell))
+        kept = covered_cells(cand, ["i", "j"])
     else:
         kept = (cells_meeting(area, geom, lo_i.cast("long"), hi_i.cast("long"), lo_j.cast("long"), hi_j.cast("long"),
                               xmin, w, ymin, h)
@@ -105,15 +106,31 @@ def grid_square(area: DataFrame, cell_km: float = 5.0, inner: bool = False,
     return _require_rows(_cell_output(kept, [F.col("i"), F.col("j")]), "grid_square")
 
 
-def _inside(cell: Column, g: Column) -> Column:
-    """Cell lies in the closed polygon: every vertex covered and no edge crossing its interior."""
-    verts = F.flatten(F.flatten(cell["parts"]))
-    centre_x = (cell["xmin"] + cell["xmax"]) / 2
-    centre_y = (cell["ymin"] + cell["ymax"]) / 2
-    return (F.forall(verts, lambda p: G.point_position(p["x"], p["y"], g) >= 0)
-            & (G.point_position(centre_x, centre_y, g) >= 0)
-            & ~F.exists(G._vertices(g), lambda p: (p["x"] > cell["xmin"]) & (p["x"] < cell["xmax"])
-                        & (p["y"] > cell["ymin"]) & (p["y"] < cell["ymax"])))
+def _unbroken(cell: Column, g: Column) -> Column:
+    """Whether a polygon surely covers a cell: it covers the centre, and none of its edges comes near the cell."""
+    def near(p: Column, q: Column) -> Column:
+        return ((F.greatest(p["x"], q["x"]) >= cell["xmin"]) & (F.least(p["x"], q["x"]) <= cell["xmax"])
+                & (F.greatest(p["y"], q["y"]) >= cell["ymin"]) & (F.least(p["y"], q["y"]) <= cell["ymax"]))
+
+    edges_near = F.exists(F.flatten(g["parts"]), lambda ring: F.exists(
+        F.zip_with(ring, F.slice(ring, 2, F.size(ring)), lambda p, q: F.coalesce(near(p, q), F.lit(False))), lambda found: found))
+    return ~edges_near & (G.point_position((cell["xmin"] + cell["xmax"]) / 2, (cell["ymin"] + cell["ymax"]) / 2, g) >= 0)
+
+
+def covered_cells(candidates: DataFrame, key: list[str]) -> DataFrame:
+    """Cells that lie wholly inside the union of the area's polygons.
+
+    ``candidates`` has one row for each cell and polygon whose boxes meet, with the polygon as ``g``. A cell that
+    no single polygon surely covers is held against all polygons in it together: nothing may be left of it
+    without them. So cells across two adjoining regions stay, and a narrow gap rejects a cell.
+    """
+    cells = [c for c in candidates.columns if c != "g"]
+    cell = F.col("cell")
+    met = candidates.where(G.intersects(cell, F.col("g"))).withColumn("whole", _unbroken(cell, F.col("g")))
+    grouped = met.groupBy(*key).agg(F.max("whole").alias("whole"), F.collect_list(F.when(~F.col("whole"), F.col("g"))).alias("shapes"),
+                                    *(F.first(c).alias(c) for c in cells if c not in key))
+    left = G.planar_area(subtract_many(cell, F.when(~F.col("whole"), F.col("shapes"))))
+    return grouped.where(F.col("whole") | (left <= 1e-9 * G.planar_area(cell))).select(*cells)
 
 
 def geohash_text(lon_idx: Column, lat_idx: Column, precision: int) -> Column:
@@ -158,7 +175,7 @@ def grid_geohash(area: DataFrame, precision: int = 8, inner: bool = False,
                 .withColumn("i", F.explode(idx_range(F.col("g.xmin"), F.col("g.xmax"), -180.0, w)))
                 .withColumn("j", F.explode(idx_range(F.col("g.ymin"), F.col("g.ymax"), -90.0, h)))
                 .withColumn("cell", cell))
-        kept = cand.where(_inside(F.col("cell"), F.col("g"))).select("i", "j", "cell").dropDuplicates(["i", "j"])
+        kept = covered_cells(cand, ["i", "j"])
     else:
         kept = cells_meeting(area, geom, lo_i, hi_i, lo_j, hi_j, -180.0, w, -90.0, h) \
             .dropDuplicates(["i", "j"]).withColumn("cell", cell)
@@ -203,8 +220,10 @@ def grid_hexagon(area: DataFrame, side_km: float = 2.0, inner: bool = False,
     cy = F.lit(y0) + F.col("r") * dy + F.when(F.col("c") % 2 == 1, F.lit(dy / 2)).otherwise(F.lit(0.0))
     cand = cand.withColumn("cx", cx).withColumn("cy", cy).withColumn(
         "cell", _hexagon(F.col("cx"), F.col("cy"), s))
-    test = _inside(F.col("cell"), F.col("g")) if inner else G.intersects(F.col("cell"), F.col("g"))
-    kept = cand.where(test).select("c", "r", "cx", "cy", "cell").dropDuplicates(["c", "r"])
+    if inner:
+        kept = covered_cells(cand, ["c", "r"])
+    else:
+        kept = cand.where(G.intersects(F.col("cell"), F.col("g"))).select("c", "r", "cx", "cy", "cell").dropDuplicates(["c", "r"])
     out = kept.select((F.col("c") * nrows + F.col("r") + 1).alias("grid_id"),
                       F.col("cx").alias("longitude"), F.col("cy").alias("latitude"),
                       (F.col("c") * nrows + F.col("r") + 1).alias("_gid"),

@@ -10,6 +10,7 @@ joined back by key.
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,16 +20,24 @@ from pyspark.sql import types as T
 from mapweave.functions import geometry as G
 from mapweave.functions import planar as P
 from mapweave.operators.ids import materialize
-from mapweave.operators.spatial import box_pairs
+from mapweave.operators.spatial import box_pairs, choose_cell, layer_stats
 
 RESULT_T = T.StructType([T.StructField("kind", T.StringType()),
                          T.StructField("parts", G.PARTS_T)])
 
 
-def _to_parts(obj) -> list:
-    if obj is None:
-        return []
-    return [[[(float(v["x"]), float(v["y"])) for v in ring] for ring in part] for part in obj]
+def packed(g: Column) -> Column:
+    """A geometry's parts as JSON text, in which they travel to Python.
+
+    Arrow's pandas conversion fails on nested lists of unequal lengths, such as a shell and its hole.
+    """
+    return F.to_json(g["parts"])
+
+
+def unpacked(text: str | list | None) -> list:
+    """The parts of a packed geometry, or of one that was read from a packed list."""
+    found = json.loads(text) if isinstance(text, str) else text
+    return [[[(float(v["x"]), float(v["y"])) for v in ring] for ring in part] for part in found or []]
 
 
 def _from_parts(parts: list, kind: str | None = None) -> dict:
@@ -52,7 +61,7 @@ def _points(points: list) -> dict:
 def _intersection_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     kinds, parts = [], []
     for x, y in zip(a, b):
-        pa, pb = _to_parts(x), _to_parts(y)
+        pa, pb = unpacked(x), unpacked(y)
         res = P.overlay(pa, pb, "intersection")
         if res:
             d = _from_parts(res)
@@ -69,7 +78,7 @@ def _intersection_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
 def _subtract_udf(base: pd.Series, others: pd.Series) -> pd.DataFrame:
     kinds, parts = [], []
     for x, ys in zip(base, others):
-        res = P.subtract_all(_to_parts(x), [_to_parts(y) for y in (json.loads(ys) if ys else [])])
+        res = P.subtract_all(unpacked(x), [unpacked(y) for y in (json.loads(ys) if ys else [])])
         d = _from_parts(res) if res else {"kind": "Polygon", "parts": []}
         kinds.append(d["kind"])
         parts.append(d["parts"])
@@ -80,7 +89,7 @@ def _subtract_udf(base: pd.Series, others: pd.Series) -> pd.DataFrame:
 def _union_udf(members: pd.Series) -> pd.DataFrame:
     kinds, parts = [], []
     for ms in members:
-        res = P.union_all([_to_parts(m) for m in (json.loads(ms) if ms else [])])
+        res = P.union_all([unpacked(m) for m in (json.loads(ms) if ms else [])])
         d = _from_parts(res) if res else {"kind": "Polygon", "parts": []}
         kinds.append(d["kind"])
         parts.append(d["parts"])
@@ -89,7 +98,7 @@ def _union_udf(members: pd.Series) -> pd.DataFrame:
 
 @F.pandas_udf(T.DoubleType())
 def _intersection_area_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([P.area(P.overlay(_to_parts(x), _to_parts(y), "intersection")) for x, y in zip(a, b)])
+    return pd.Series([P.area(P.overlay(unpacked(x), unpacked(y), "intersection")) for x, y in zip(a, b)])
 
 
 RELATION_T = T.StructType([T.StructField("inter", T.DoubleType()), T.StructField("area_a", T.DoubleType()),
@@ -102,7 +111,7 @@ def _relation_udf(a: pd.Series, a_kind: pd.Series, b: pd.Series) -> pd.DataFrame
     """Areas of A, B and A∩B; for a line A, whether it has pieces inside and outside B."""
     inter, aa, ab, ins, outs = [], [], [], [], []
     for x, k, y in zip(a, a_kind, b):
-        pa, pb = _to_parts(x), _to_parts(y)
+        pa, pb = unpacked(x), unpacked(y)
         nb = P.normalize(pb)
         if k in ("LineString", "MultiLineString"):
             lines = [[seg for seg in part[0]] for part in pa]
@@ -137,14 +146,12 @@ def geometry_of(result: Column) -> Column:
 
 
 def intersection(a: Column, b: Column) -> Column:
-    return geometry_of(_intersection_udf(a["parts"], b["parts"]))
+    return geometry_of(_intersection_udf(packed(a), packed(b)))
 
 
 def subtract_many(base: Column, others: Column) -> Column:
     """``base`` minus every geometry in the array ``others``."""
-    # Lists of geometries travel as JSON text: Arrow's pandas conversion
-    # does not handle arrays nested four deep.
-    return geometry_of(_subtract_udf(base["parts"], F.to_json(F.transform(others, lambda g: g["parts"]))))
+    return geometry_of(_subtract_udf(packed(base), F.to_json(F.transform(others, lambda g: g["parts"]))))
 
 
 def union_many(members: Column) -> Column:
@@ -152,11 +159,65 @@ def union_many(members: Column) -> Column:
 
 
 def intersection_area(a: Column, b: Column) -> Column:
-    return _intersection_area_udf(a["parts"], b["parts"])
+    return _intersection_area_udf(packed(a), packed(b))
 
 
 def relation(a: Column, b: Column) -> Column:
-    return _relation_udf(a["parts"], a["kind"], b["parts"])
+    return _relation_udf(packed(a), a["kind"], packed(b))
+
+
+CUT_EXTENTS = 4
+"""Shapes this many times wider than the median one of their layer are cut before they are joined."""
+
+GROWTH = 4
+"""How much wider the cells are in each round of a union."""
+
+SPLIT = 8
+"""Parts that the shapes of one cell are first dealt into, for places where very many lie on each other."""
+
+
+def cut_by_cell(shapes: DataFrame, geom: str = "geometry") -> DataFrame:
+    """Cut large polygons at the borders of grid cells; each piece is a row with the other columns repeated.
+
+    Smaller polygons, lines and points stay whole. The pieces of a polygon cover it without overlap.
+    """
+    stats = layer_stats(shapes, geom)
+    cell = choose_cell(stats) * CUT_EXTENTS
+    g = F.col(geom)
+    large = (F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"]) > cell) & g["kind"].isin("Polygon", "MultiPolygon")
+    if (stats["max"] or 0) <= cell:
+        return shapes
+    columns, rows = (F.sequence(F.floor(g[low] / cell), F.floor(g[high] / cell)) for low, high in (("xmin", "xmax"), ("ymin", "ymax")))
+    cells = (shapes.where(large).withColumn("__cx", F.explode(columns)).withColumn("__cy", F.explode(rows))
+             .repartition(F.xxhash64(g["xmin"], g["ymin"], "__cx", "__cy")))
+    x, y = F.col("__cx") * cell, F.col("__cy") * cell
+    # The pieces are stored, since the joins that follow read them more than once.
+    pieces = materialize(cells.withColumn(geom, intersection(g, G.box(x, y, x + cell, y + cell)))).where(G.planar_area(g) > 0)
+    return shapes.where(~F.coalesce(large, F.lit(False))).unionByName(pieces.select(shapes.columns))
+
+
+def gathered_unions(shapes: DataFrame, keys: list[str], geom: str = "geometry") -> DataFrame:
+    """``keys`` and ``members``: what is left of each group's shapes after neighbouring ones were united.
+
+    The shapes of one small cell are united first, then what they gave in ever larger cells, so each task
+    merges a few neighbours and edges between them are gone early, however many shapes a group has.
+    """
+    g = F.col(geom)
+    rows = shapes.select(*keys, geom)
+    stats = layer_stats(rows, geom)
+    bounds = stats["bounds"]
+    if bounds[0] is not None:
+        cell = choose_cell(stats)
+        rounds = max(0, math.ceil(math.log(max(bounds[2] - bounds[0], bounds[3] - bounds[1], cell) / cell, GROWTH)))
+        for size, split in [(cell, SPLIT), *((cell * GROWTH**i, 1) for i in range(rounds))]:
+            place = [F.floor((g["xmin"] - bounds[0]) / size).alias("__cx"), F.floor((g["ymin"] - bounds[1]) / size).alias("__cy"),
+                     F.pmod(F.xxhash64(g["xmax"], g["ymax"], g["parts"]), F.lit(split)).alias("__part")]
+            several = F.size("members") > 1
+            # Shapes alone in their cell are not sent to Python.
+            united = union_many(F.when(several, F.col("members")))
+            rows = (rows.groupBy(*keys, *place).agg(F.collect_list(geom).alias("members"))
+                    .select(*keys, F.when(several, united).otherwise(F.col("members")[0]).alias(geom)))
+    return (rows.groupBy(*keys) if keys else rows.groupBy()).agg(F.collect_list(geom).alias("members"))
 
 
 def _tol(x: Column) -> Column:

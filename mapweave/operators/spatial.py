@@ -64,7 +64,7 @@ def salted_cell_join(big: DataFrame, small: DataFrame) -> DataFrame:
 
 
 def layer_stats(df: DataFrame, geom: str) -> dict:
-    """Row count, vertex count and median box extent of one layer (one small job)."""
+    """Row count, vertex count, median box extent and bounds of one layer (one small job)."""
     g = F.col(geom)
     extent = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
     row = df.where(g.isNotNull() & g["xmin"].isNotNull()).agg(
@@ -72,8 +72,10 @@ def layer_stats(df: DataFrame, geom: str) -> dict:
         F.sum(G.vertex_count(g)).alias("v"),
         F.percentile_approx(extent, 0.5).alias("med"),
         F.max(extent).alias("mx"),
+        F.min(g["xmin"]).alias("xmin"), F.min(g["ymin"]).alias("ymin"), F.max(g["xmax"]).alias("xmax"), F.max(g["ymax"]).alias("ymax"),
     ).first()
-    return {"n": row["n"] or 0, "v": row["v"] or 0, "med": row["med"], "max": row["mx"]}
+    return {"n": row["n"] or 0, "v": row["v"] or 0, "med": row["med"], "max": row["mx"],
+            "bounds": (row["xmin"], row["ymin"], row["xmax"], row["ymax"])}
 
 
 def choose_cell(stats: dict, floor: float = 1e-3, ceiling: float = 5.0) -> float:

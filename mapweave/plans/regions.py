@@ -70,16 +70,16 @@ def select_boundaries(boundaries: DataFrame, level: str, states: list[str] | Non
     return df.select(*BOUNDARY_COLUMNS)
 
 
-def boundary_selection(spark: SparkSession, base: str, level: str = "tehsil",
+def boundary_selection(spark: SparkSession, base: str, level: str | None = None,
                        states: list[str] | None = None, districts: list[str] | None = None) -> DataFrame:
-    """Boundaries of one level in the given states or districts; by default the tehsils of all states."""
+    """Boundaries of one level in the given states or districts; without any choice, the tehsils of all states.
+
+    A level below the states needs the filters that it is selected by, else the job fails.
+    """
     b = read_table(spark, base, "boundaries")
-    if states is None and districts is None:
-        found = boundaries_of_level(b, level)
-        if level.strip().lower() != "state":
-            found = found.where(F.col("state_name").isNotNull())
-        return found.select(*BOUNDARY_COLUMNS)
-    return select_boundaries(b, level, states, districts)
+    if level is None and states is None and districts is None:
+        return boundaries_of_level(b, "tehsil").where(F.col("state_name").isNotNull()).select(*BOUNDARY_COLUMNS)
+    return select_boundaries(b, level or "tehsil", states, districts)
 
 
 # ---------------------------------------------------------------------------
@@ -116,13 +116,12 @@ def _wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
              "MultiPolygon": 6}
 
     def ring_bytes(ring) -> bytes:
-        xy = np.array([[p["x"], p["y"]] for p in ring], dtype="<f8")
+        xy = np.array(ring, dtype="<f8")
         return np.uint32(len(xy)).astype("<u4").tobytes() + xy.tobytes()
 
     def body(k: str, part) -> bytes:
         if k == "Point":
-            p = part[0][0]
-            return np.array([p["x"], p["y"]], dtype="<f8").tobytes()
+            return np.array(part[0][0], dtype="<f8").tobytes()
         if k == "LineString":
             return ring_bytes(part[0])
         return np.uint32(len(part)).astype("<u4").tobytes() + b"".join(ring_bytes(r) for r in part)
@@ -131,10 +130,11 @@ def _wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
         return b"\x01" + np.uint32(code).astype("<u4").tobytes()
 
     out = []
-    for k, ps in zip(kind, parts):
-        if k is None or ps is None:
+    for k, text in zip(kind, parts):
+        if k is None or text is None:
             out.append(None)
             continue
+        ps = unpacked(text)
         if k.startswith("Multi"):
             single = k[5:]
             blob = header(codes[k]) + np.uint32(len(ps)).astype("<u4").tobytes() + \
@@ -146,7 +146,7 @@ def _wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
 
 
 def to_wkb(g) -> F.Column:
-    return F.when(g.isNotNull(), _wkb(g["kind"], g["parts"]))
+    return F.when(g.isNotNull(), _wkb(g["kind"], packed(g)))
 
 
 def boundary_outputs(spark: SparkSession, base: str) -> DataFrame:
@@ -391,7 +391,8 @@ def state_place_relations(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_hospital(spark: SparkSession, base: str, subcategory: str = "hospital") -> DataFrame:
     """Nearest current place of a subcategory to every town centroid, in km."""
-    from mapweave.operators.nearest import nearest
+    from mapweave.operators.overlay import packed, unpacked
+from mapweave.operators.nearest import nearest
     towns = regions(read_table(spark, base, "boundaries"), "TOWN").select(
         "region_id", G.centroid(F.col("geometry")).alias("c"))
     towns = towns.select("region_id", F.col("c.xmin").alias("x"), F.col("c.ymin").alias("y"))
