@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapweave.llm.common import text_slices
-
 BLOCK_BYTES = 32 << 20
 """Text that a block of documents holds, about."""
 
@@ -39,22 +36,9 @@ def with_following(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     dealt = (documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                               block(key).alias("block"), above(key).alias("above"))
              .select("doc_id", "text", F.explode(F.when(F.col("above") >= 0, F.array(own, copy)).otherwise(F.array(own))).alias("to"))
-             .repartition(max(1, len(tops)), "to.block").sortWithinPartitions("to.block", "to.copy", F.desc_nulls_last("doc_id"), "text")
-             .select("doc_id", "text", "to.block", "to.copy"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in text_slices(batches, "text"):
-            rows = []
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if held and held[2] == row[2] and not held[3]:
-                    rows.append((held[0], held[1], row[1]))
-                held = row
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))],
-                                  ["doc_id", "text", "following"])
-
-    return dealt.mapInArrow(run, "doc_id long, text string, following string")
+             .select("doc_id", "text", "to.block", "to.copy").repartition(max(1, len(tops)), "block"))
+    in_block = Window.partitionBy("block").orderBy("copy", F.desc_nulls_last("doc_id"), "text")
+    return dealt.withColumn("following", F.lead("text").over(in_block)).where(~F.col("copy")).select("doc_id", "text", "following")
 
 
 def _placed(cuts: Sequence[int]):
