@@ -149,7 +149,6 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, tile: int = TILE) ->
     known = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     sound = known.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     width = sound.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
-    alone = F.lit(None).cast("long")
     if width is None:
         return known.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     # Equal vectors share a digest, which is shorter to join on.
