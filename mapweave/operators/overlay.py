@@ -58,7 +58,7 @@ def _points(points: list) -> dict:
 
 
 @F.pandas_udf(RESULT_T)
-def _intersection_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+def cut_parts(a: pd.Series, b: pd.Series) -> pd.DataFrame:
     kinds, parts = [], []
     for x, y in zip(a, b):
         pa, pb = unpacked(x), unpacked(y)
@@ -86,7 +86,7 @@ def _subtract_udf(base: pd.Series, others: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(RESULT_T)
-def _union_udf(members: pd.Series) -> pd.DataFrame:
+def united_parts(members: pd.Series) -> pd.DataFrame:
     kinds, parts = [], []
     for ms in members:
         res = P.union_all([unpacked(m) for m in (json.loads(ms) if ms else [])])
@@ -140,13 +140,36 @@ def _relation_udf(a: pd.Series, a_kind: pd.Series, b: pd.Series) -> pd.DataFrame
     return pd.DataFrame({"inter": inter, "area_a": aa, "area_b": ab, "inside": ins, "outside": outs})
 
 
+@F.pandas_udf(T.BooleanType())
+def lies_within(a: pd.Series, kind: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether line or polygon A lies in the closed polygon B and shares interior with it; false without shapes."""
+    found = _relation_udf.func(a, kind, b)
+    areal = (found["inter"] > 1e-15) & (found["area_a"] - found["inter"] <= 1e-9 * found["area_a"])
+    return pd.Series([whole if inside is None else inside and not outside
+                      for whole, inside, outside in zip(areal, found["inside"], found["outside"])], dtype=bool)
+
+
+@F.pandas_udf(T.DoubleType())
+def gap(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Least planar distance between shapes that don't meet."""
+    return pd.Series([P.gap(unpacked(x), unpacked(y)) if x and y else None for x, y in zip(a, b)], dtype=float)
+
+
+@F.pandas_udf(RESULT_T)
+def grown_parts(shapes: pd.Series, kinds: pd.Series, radii: pd.Series) -> pd.DataFrame:
+    """All points within a planar radius of each shape."""
+    found = [_from_parts(P.buffer(unpacked(shape), radius, kind in ("Polygon", "MultiPolygon")))
+             for shape, kind, radius in zip(shapes, kinds, radii)]
+    return pd.DataFrame(found, columns=["kind", "parts"])
+
+
 def geometry_of(result: Column) -> Column:
     """Geometry struct (with bounds) from a UDF result of kind and parts."""
     return G.let(result, lambda r: F.when(r.isNotNull(), G.make_geometry(r["kind"], r["parts"])))
 
 
 def intersection(a: Column, b: Column) -> Column:
-    return geometry_of(_intersection_udf(packed(a), packed(b)))
+    return geometry_of(cut_parts(packed(a), packed(b)))
 
 
 def subtract_many(base: Column, others: Column) -> Column:
@@ -155,7 +178,7 @@ def subtract_many(base: Column, others: Column) -> Column:
 
 
 def union_many(members: Column) -> Column:
-    return geometry_of(_union_udf(F.to_json(F.transform(members, lambda g: g["parts"]))))
+    return geometry_of(united_parts(F.to_json(F.transform(members, lambda g: g["parts"]))))
 
 
 def intersection_area(a: Column, b: Column) -> Column:

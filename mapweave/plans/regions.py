@@ -111,7 +111,7 @@ def geometry_fingerprint(spark: SparkSession, base: str) -> DataFrame:
 
 
 @F.pandas_udf(T.BinaryType())
-def _wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
+def wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
     """Little-endian WKB of polygonal and point geometries."""
     codes = {"Point": 1, "LineString": 2, "Polygon": 3, "MultiPoint": 4, "MultiLineString": 5,
              "MultiPolygon": 6}
@@ -147,7 +147,7 @@ def _wkb(kind: pd.Series, parts: pd.Series) -> pd.Series:
 
 
 def to_wkb(g) -> F.Column:
-    return F.when(g.isNotNull(), _wkb(g["kind"], packed(g)))
+    return F.when(g.isNotNull(), wkb(g["kind"], packed(g)))
 
 
 def boundary_outputs(spark: SparkSession, base: str) -> DataFrame:

@@ -3,14 +3,22 @@
 Each ST_* function is a temporary SQL function whose body is a Spark SQL
 expression over the geometry struct (the same layout as
 :mod:`mapweave.functions.geometry`), so it runs in the JVM like any
-built-in.  Functions work per row; spatial predicates in a join condition
-would be nested loops, so joins between layers use the cell-join jobs.
+built-in.  Those that cut, unite or grow polygons call an Arrow-batched
+Python function.  Functions work per row; a spatial predicate alone in a
+join condition would be a nested loop, so queries join layers on grid
+cells first.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mapweave.operators import overlay
+from mapweave.plans.regions import wkb
 from mapweave.plans.sql import sql_layers
 from mapweave.sources.tables import read_table
 
@@ -56,10 +64,6 @@ CASE WHEN g IS NULL THEN NULL WHEN g.kind IN ('Point', 'MultiPoint') THEN 0D
             aggregate(sequence(0, greatest(size(r) - 2, 0)), 0D,
               (a3, i) -> a3 + CASE WHEN size(r) >= 2 THEN hypot(r[i + 1].x - r[i].x, r[i + 1].y - r[i].y) ELSE 0D END)))
 END"""),
-    "ST_Distance": (f"a {_G}, b {_G}", "DOUBLE",
-                    "CASE WHEN a.kind = 'Point' AND b.kind = 'Point' THEN hypot(b.xmin - a.xmin, b.ymin - a.ymin) "
-                    "WHEN a IS NULL OR b IS NULL THEN NULL "
-                    "ELSE raise_error('ST_Distance supports points only') END"),
     "ST_Transform": (f"g {_G}, srid INT", _G, """
 CASE WHEN srid = 4326 THEN g
      WHEN srid = 3857 THEN mw_geometry(g.kind, transform(g.parts, p -> transform(p, r -> transform(r,
@@ -134,6 +138,42 @@ def _ring_position(ring: str, px: str = "px", py: str = "py") -> str:
 _SHELL = _ring_position("q[0]")
 _HOLE = _ring_position("h")
 
+_AREAL = "{}.kind IN ('Polygon', 'MultiPolygon')"
+_NESTED = "a.xmin >= b.xmin AND a.xmax <= b.xmax AND a.ymin >= b.ymin AND a.ymax <= b.ymax"
+
+
+def _reaches_into(a: str, b: str) -> str:
+    """SQL that tells whether a vertex of ``a`` lies in the closed polygon ``b``."""
+    shell, hole = _ring_position("q[0]", "p.x", "p.y"), _ring_position("h", "p.x", "p.y")
+    return (f"({_AREAL.format(b)} AND exists(flatten(flatten({a}.parts)), p -> exists({b}.parts, q -> {shell} >= 0 "
+            f"AND NOT exists(slice(q, 2, size(q)), h -> {hole} = 1))))")
+
+
+def _side(p: str, q: str, r: str) -> str:
+    """SQL for the side of the line from ``p`` to ``q`` on which ``r`` lies: 1, 0 or -1; 0 within rounding."""
+    turn = f"(({q}.x - {p}.x) * ({r}.y - {p}.y) - ({q}.y - {p}.y) * ({r}.x - {p}.x))"
+    return f"(CASE WHEN abs{turn} <= 1e-12 * greatest(abs({q}.x - {p}.x), abs({q}.y - {p}.y)) THEN 0 ELSE sign{turn} END)"
+
+
+def _spans_meet(axis: str) -> str:
+    return (f"greatest(r[i].{axis}, r[i + 1].{axis}) + 1e-12 >= least(s[j].{axis}, s[j + 1].{axis}) "
+            f"AND greatest(s[j].{axis}, s[j + 1].{axis}) + 1e-12 >= least(r[i].{axis}, r[i + 1].{axis})")
+
+
+# Two edges meet if their boxes do and neither lies wholly on one side of the other. A point is an edge of no length.
+_EDGE_PAIR = (f"{_spans_meet('x')} AND {_spans_meet('y')} "
+              f"AND {_side('r[i]', 'r[i + 1]', 's[j]')} * {_side('r[i]', 'r[i + 1]', 's[j + 1]')} <= 0 "
+              f"AND {_side('s[j]', 's[j + 1]', 'r[i]')} * {_side('s[j]', 's[j + 1]', 'r[i + 1]')} <= 0")
+_LINES = "transform(flatten({}.parts), l -> CASE WHEN size(l) = 1 THEN array(l[0], l[0]) ELSE l END)"
+_EDGES_MEET = (f"exists({_LINES.format('a')}, r -> exists({_LINES.format('b')}, s -> exists(sequence(0, size(r) - 2), i -> "
+               f"exists(sequence(0, size(s) - 2), j -> {_EDGE_PAIR}))))")
+
+
+def _from_python(call: str, missing: str) -> str:
+    """SQL for the geometry that a Python function returns as kind and parts."""
+    return f"CASE WHEN {missing} THEN NULL ELSE mw_geometry({call}.kind, {call}.parts) END"
+
+
 # Point position against polygons (1 inside, 0 on the boundary, -1 outside) and the predicates on it.
 FUNCTIONS.update({
     "mw_point_position": (f"g {_G}, px DOUBLE, py DOUBLE", "INT", f"""
@@ -144,22 +184,49 @@ CASE WHEN g IS NULL OR g.kind NOT IN ('Polygon', 'MultiPolygon') THEN -1
      WHEN exists(g.parts, q -> {_SHELL} >= 0
                  AND NOT exists(slice(q, 2, size(q)), h -> {_HOLE} = 1)) THEN 0
      ELSE -1 END"""),
-    "ST_Intersects": (f"a {_G}, b {_G}", "BOOLEAN", """
+    "ST_Intersects": (f"a {_G}, b {_G}", "BOOLEAN", f"""
 CASE WHEN a IS NULL OR b IS NULL THEN NULL
-     WHEN b.kind = 'Point' THEN mw_point_position(a, b.xmin, b.ymin) >= 0
-     WHEN a.kind = 'Point' THEN mw_point_position(b, a.xmin, a.ymin) >= 0
-     ELSE raise_error('ST_Intersects in SQL takes a point and a polygon; join layers with spatial_join') END"""),
-    "ST_Within": (f"a {_G}, b {_G}", "BOOLEAN", """
+     WHEN a.xmin > b.xmax OR b.xmin > a.xmax OR a.ymin > b.ymax OR b.ymin > a.ymax THEN false
+     WHEN b.kind = 'Point' AND {_AREAL.format('a')} THEN mw_point_position(a, b.xmin, b.ymin) >= 0
+     WHEN a.kind = 'Point' AND {_AREAL.format('b')} THEN mw_point_position(b, a.xmin, a.ymin) >= 0
+     ELSE {_reaches_into('a', 'b')} OR {_reaches_into('b', 'a')} OR {_EDGES_MEET} END"""),
+    "ST_Within": (f"a {_G}, b {_G}", "BOOLEAN", f"""
 CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN a.kind = 'Point' THEN mw_point_position(b, a.xmin, a.ymin) = 1
-     ELSE raise_error('ST_Within in SQL takes a point and a polygon; join layers with spatial_join') END"""),
-    "ST_Contains": (f"a {_G}, b {_G}", "BOOLEAN", """
-CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN b.kind = 'Point' THEN mw_point_position(a, b.xmin, b.ymin) = 1
-     ELSE raise_error('ST_Contains in SQL takes a polygon and a point; join layers with spatial_join') END"""),
+     ELSE mw_lies_within(CASE WHEN a.kind <> 'Point' AND {_NESTED} THEN to_json(a.parts) END, a.kind,
+                         CASE WHEN a.kind <> 'Point' AND {_NESTED} THEN to_json(b.parts) END) END"""),
+    "ST_Contains": (f"a {_G}, b {_G}", "BOOLEAN", "ST_Within(b, a)"),
+    "ST_Distance": (f"a {_G}, b {_G}", "DOUBLE", """
+CASE WHEN a IS NULL OR b IS NULL THEN NULL
+     WHEN a.kind = 'Point' AND b.kind = 'Point' THEN hypot(b.xmin - a.xmin, b.ymin - a.ymin)
+     WHEN ST_Intersects(a, b) THEN 0D
+     ELSE mw_gap(CASE WHEN a.kind <> 'Point' OR b.kind <> 'Point' THEN to_json(a.parts) END, to_json(b.parts)) END"""),
+    "ST_MakeEnvelope": ("x0 DOUBLE, y0 DOUBLE, x1 DOUBLE, y1 DOUBLE", _G, "mw_geometry('Polygon', array(array(array("
+                        + ", ".join(_V.format(x=x, y=y) for x, y in (("x0", "y0"), ("x1", "y0"), ("x1", "y1"), ("x0", "y1"), ("x0", "y0")))
+                        + "))))"),
+    "ST_Envelope": (f"g {_G}", _G, "CASE WHEN g.kind = 'Point' THEN g ELSE ST_MakeEnvelope(g.xmin, g.ymin, g.xmax, g.ymax) END"),
+    "ST_Intersection": (f"a {_G}, b {_G}", _G, _from_python("mw_intersection(to_json(a.parts), to_json(b.parts))", "a IS NULL OR b IS NULL")),
+    "ST_Union": (f"members ARRAY<{_G}>", _G, _from_python("mw_union(to_json(transform(members, m -> m.parts)))", "members IS NULL")),
+    "ST_Buffer": (f"g {_G}, radius DOUBLE", _G, _from_python("mw_buffer(to_json(g.parts), g.kind, radius)", "g IS NULL OR radius IS NULL")),
 })
 
 
+@F.arrow_udf(T.BinaryType())
+def as_binary(shapes: pa.Array) -> pa.Array:
+    """Well-known binary of each geometry; in a session with these functions it replaces Spark's own of that name."""
+    rows = [shape or {"kind": None, "parts": None} for shape in shapes.to_pylist()]
+    found = wkb.func(*(pd.Series([row[name] for row in rows], dtype=object) for name in ("kind", "parts")))
+    return pa.array(found, pa.binary())
+
+
+# Names with a small prefix serve the SQL functions above only.
+PYTHON_FUNCTIONS = {"mw_lies_within": overlay.lies_within, "mw_gap": overlay.gap, "ST_AsBinary": as_binary,
+                    "mw_intersection": overlay.cut_parts, "mw_union": overlay.united_parts, "mw_buffer": overlay.grown_parts}
+
+
 def register_geometry_functions(spark: SparkSession) -> None:
     """Create (or replace) the ST_* SQL functions in the session."""
+    for name, function in PYTHON_FUNCTIONS.items():
+        spark.udf.register(name, function)
     for name, (params, returns, body) in FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
 
