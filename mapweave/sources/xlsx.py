@@ -13,6 +13,8 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +48,26 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _text(item: ET.Element) -> str:
+    """Text of a string cell, plain or in formatted runs, without its reading aid."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in item.findall(path, _NS))
+
+
+def _number(text: str) -> str:
+    """A numeric cell written out without an exponent, as a CSV export has it."""
+    try:
+        return format(Decimal(text.strip()), "f")
+    except InvalidOperation:
+        return text
+
+
 def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cells of the first sheet as text, row by row (missing cells are NULL)."""
+    """Cells of the first sheet as text, row by row (missing cells and errors are NULL)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+                shared.append(_text(si))
         sheet = ET.fromstring(z.read(_first_sheet_path(z)))
         out = []
         for row in sheet.iter(f"{{{_NS['m']}}}row"):
@@ -62,43 +77,57 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
                 col = _column_index(m.group(1)) if m else len(cells)
                 kind = c.get("t")
                 if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                    inline = c.find("m:is", _NS)
+                    text = None if inline is None else _text(inline)
                 else:
                     v = c.find("m:v", _NS)
-                    text = None if v is None else v.text
+                    text = None if v is None or kind == "e" else v.text
                     if kind == "s" and text is not None:
                         text = shared[int(text)]
+                    elif kind in (None, "n") and text is not None:
+                        text = _number(text)
                 cells[col] = text
             width = max(cells) + 1 if cells else 0
             out.append([cells.get(i) for i in range(width)])
         return out
 
 
+# What damaged or foreign files raise: no archive, missing or broken members, references to nothing.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, KeyError, IndexError, AttributeError, ET.ParseError, ValueError, EOFError, NotImplementedError)
+
+
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
 def _rows_udf(contents: pd.Series) -> pd.Series:
     out = []
     for blob in contents:
         try:
             out.append(sheet_rows(bytes(blob)) if blob is not None else None)
-        except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+        except UNREADABLE:
             out.append(None)
     return pd.Series(out)
 
 
+def first_sheets(workbooks: DataFrame, key: str = "upload_id", content: str = "content") -> DataFrame:
+    """``upload_id`` and ``rows`` of each workbook's first sheet; null if it can't be read."""
+    return workbooks.select(F.col(key).alias("upload_id"), _rows_udf(F.col(content)).alias("rows"))
+
+
+def sheet_features(sheets: DataFrame) -> DataFrame:
+    """Features of sheets by the CSV rules, with their geometry ``g``.
+
+    Missing cells at the end of a row count as empty, and cells beyond the header are left out.
+    """
+    t = sheets.where(F.size("rows") >= 1).select("upload_id", F.get("rows", F.lit(0)).alias("header"),
+                                                 F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("pos", "f"))
+    n = F.size("header")
+    cells = F.transform(F.col("header"), lambda _, i: F.get(F.col("f"), i))
+    return features_from_rows(t.select("upload_id", (F.col("pos") + 1).cast("int").alias("feature_no"), "header",
+                                       n.alias("n_header"), n.alias("n_fields"), cells.alias("f")))
+
+
 def xlsx_features(workbooks: DataFrame, key: str = "upload_id", content: str = "content") -> DataFrame:
     """Layer features of the first sheet of each workbook; unreadable workbooks give none."""
-    t = workbooks.select(F.col(key).alias("upload_id"), _rows_udf(F.col(content)).alias("rows")) \
-        .where(F.col("rows").isNotNull() & (F.size("rows") >= 1))
-    t = t.select("upload_id", F.col("rows")[0].alias("header"),
-                 F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("pos", "f"))
-    n_header = F.size("header")
-    # Missing trailing cells count as empty fields, as a CSV export would write them.
-    padded = F.when(F.size("f") < n_header, F.concat(F.col("f"), F.array_repeat(F.lit(None).cast("string"),
-                                                                                 n_header - F.size("f"))))\
-        .otherwise(F.col("f"))
-    rows = t.select("upload_id", (F.col("pos") + 1).cast("int").alias("feature_no"), "header",
-                    n_header.alias("n_header"), F.size(padded).alias("n_fields"), padded.alias("f"))
-    return number_features(features_from_rows(rows))
+    return number_features(sheet_features(first_sheets(workbooks, key, content)))
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
