@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mapweave.operators.nearest import closest, nearest
+from mapweave.plans import layers
 from mapweave.sources import xlsx
 from tests.conftest import data_root
 
@@ -33,3 +34,17 @@ def test_sheets_are_passed_on_in_small_batches(spark, monkeypatch):
     assert len(found) > 1
     assert [i for batch in found for i in batch.column("upload_id").to_pylist()] == books["workbook_id"].tolist()
     assert found[-1].column("rows")[-1].as_py() is None
+
+
+def test_uploads_are_parsed_once_to_be_published(spark, monkeypatch, scratch_dir):
+    base = os.path.join(data_root(), "sf0.001")
+    parsed, seen = layers.upload_to_layer(spark, base), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(kind):
+        seen.add(1)
+        return kind
+
+    monkeypatch.setattr(layers, "upload_to_layer", lambda *_: parsed.withColumn("geometry_kind", counted("geometry_kind")))
+    layers.publish_uploads(spark, base, os.path.join(scratch_dir, "published"))
+    assert 0 < seen.value <= parsed.count()
