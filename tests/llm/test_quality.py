@@ -79,6 +79,16 @@ def test_long_words_and_repeated_lines_are_unusual(spark):
     assert len(kept & set(clean)) >= 298 and not kept - set(clean)
 
 
+def test_all_labelled_documents_set_the_threshold(spark):
+    """Bad documents are few and, with splits drawn around ten good ones, most are not among those."""
+    clean = {i: sentence(i, 80) + " end." for i in range(400)}
+    junk = {1000 + i: " ".join(f"{w} ##$$%%" for w in sentence(i, 60).split()) for i in range(3)}
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in [*clean, *junk]], "doc_id long, quality int")
+    rows = judged_documents(documents(spark, clean | junk), labels, 10).collect()
+    assert not {row["doc_id"] for row in rows if row["kept"]} & set(junk)
+    assert sum(row["kept"] for row in rows) == len(clean)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: sentence(1, 60), 2: None}])
 def test_without_labels_only_the_base_rules_decide(spark, texts):
     docs = documents(spark, texts)
